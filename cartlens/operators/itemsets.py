@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +70,13 @@ class ItemsetMiner:
     # -- level 1 -----------------------------------------------------------------------
     def n_baskets(self) -> DataFrame:
         if self._n is None:
-            self._n = materialize(basket_counts(self.incidence, self.basket_cols, self.group_cols))
-            self._n_rows = self._n.count()
+            counts = basket_counts(self.incidence, self.basket_cols, self.group_cols)
+            if self.group_cols:
+                self._n = materialize(counts)
+                self._n_rows = self._n.count()
+            else:
+                # A single row: always small enough to broadcast.
+                self._n, self._n_rows = counts, 1
         return self._n
 
     def _with_n(self, df: DataFrame) -> DataFrame:
@@ -135,12 +141,18 @@ class ItemsetMiner:
     def run(self, max_len: int | None = None) -> "ItemsetMiner":
         if max_len is not None and max_len < 1:
             raise ValueError("max_len must be at least 1")
-        self._keep_level(1, self._level_one())
-        k = 2
-        while (max_len is None or k <= max_len) and self.level_rows[k - 1] > 0:
-            baskets = self._frequent_baskets(keep=max_len is None or max_len > 2)
-            self._keep_level(k, self._frequent(self._enumerate(k, baskets)))
-            k += 1
+        # The incidence feeds N, level 1 and the reduced baskets; keep it for those passes.
+        # Losing the cached blocks only means recomputing them from the feed.
+        self.incidence = self.incidence.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._keep_level(1, self._level_one())
+            k = 2
+            while (max_len is None or k <= max_len) and self.level_rows[k - 1] > 0:
+                baskets = self._frequent_baskets(keep=max_len is None or max_len > 2)
+                self._keep_level(k, self._frequent(self._enumerate(k, baskets)))
+                k += 1
+        finally:
+            self.incidence.unpersist()
         return self
 
     def _keep_level(self, k: int, level: DataFrame) -> None:

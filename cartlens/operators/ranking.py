@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.session import materialize
+from cartlens.session import checkpoint_in_order
 
 _PART = "_part"
 
@@ -41,7 +41,7 @@ def ordered_positions(
     up to and including the current one in that order.  Null values add nothing.
     """
     n_parts = partitions or _target_partitions(df)
-    ordered = materialize(
+    ordered = checkpoint_in_order(
         df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).withColumn(_PART, F.spark_partition_id())
     )
     aggs = [F.count("*").alias("_rows")]

@@ -378,3 +378,20 @@ def top_customer_product_suggestions(spark: SparkSession, tables_dir: str, n: in
     )
     rules = invoice_cross_sell_rules(spark, tables_dir)
     return recommend_for_baskets(holdings, rules, ["customer_id"], n=n, rank_col="suggestion_rank", item_col="stock_code")
+
+
+# -- models -------------------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each customer buys nothing in the 91 days after the cutoff."""
+    from cartlens.operators.models import churn_model
+
+    return churn_model(_cleaned(spark, tables_dir)).predictions
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast spend over the next 91 days for every customer, new and existing."""
+    from cartlens.operators.models import spend_forecast as forecast
+
+    return forecast(_cleaned(spark, tables_dir)).forecasts

@@ -31,13 +31,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame read from it.
+    """Write ``df`` as Parquet into the checkpoint folder and return a DataFrame reading it.
 
     Used between the levels of iterative jobs: the lineage is cut, so a lost executor
-    recomputes from the checkpoint instead of from the raw feed.
+    recomputes from the written table instead of from the raw feed, and the result is
+    computed once (a reliable RDD checkpoint would compute it twice).
+    """
+    import uuid
+
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/cartlens-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_in_order(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps ``df``'s partitions and the row order inside them.
+
+    The rows are cached while the checkpoint is written, so they are computed only once.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def sized_for_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -47,3 +64,14 @@ def sized_for_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_
     bound the DataFrame is returned unchanged and the join falls back to a shuffle join.
     """
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def new_output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for ``job``'s tables inside the shared checkpoint folder.
+
+    Every call gets its own folder, so runs never overwrite each other's results.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/cartlens-tables/{job}-{uuid.uuid4().hex[:12]}"
