@@ -68,22 +68,24 @@ class ItemsetMiner:
         self._baskets = None
 
     # -- level 1 -----------------------------------------------------------------------
-    def n_baskets(self) -> DataFrame:
+    def n_baskets(self):
+        """Baskets per group (a small table), or the single basket count without groups."""
         if self._n is None:
             counts = basket_counts(self.incidence, self.basket_cols, self.group_cols)
             if self.group_cols:
                 self._n = materialize(counts)
                 self._n_rows = self._n.count()
             else:
-                # A single row: always small enough to broadcast.
-                self._n, self._n_rows = counts, 1
+                # One number: counted once and used as a constant by every level.
+                self._n = int(counts.first()["n_baskets"])
+                self._n_rows = 1
         return self._n
 
     def _with_n(self, df: DataFrame) -> DataFrame:
-        n = sized_for_broadcast(self.n_baskets(), self._n_rows)
+        n = self.n_baskets()
         if self.group_cols:
-            return df.join(n, self.group_cols)
-        return df.crossJoin(n)
+            return df.join(sized_for_broadcast(n, self._n_rows), self.group_cols)
+        return df.withColumn("n_baskets", F.lit(n).cast("bigint"))
 
     def _frequent(self, counts: DataFrame) -> DataFrame:
         return self._with_n(counts).where(
