@@ -32,16 +32,15 @@ def recommend_for_baskets(
     ties by item ascending.
     """
     keys = list(keys)
+    # A rule is identified by its two sides, which is exact and stable under recomputation.
     numbered = rules.select(
-        F.monotonically_increasing_id().alias("rule_id"),
-        F.array_distinct("antecedent").alias("antecedent"),
-        "consequent",
+        F.struct(F.array_distinct("antecedent").alias("a"), F.array_distinct("consequent").alias("c")).alias("rule_id"),
         "lift",
     )
     if rule_rows is None:
         rule_rows = numbered.count()
     rule_items = numbered.select(
-        "rule_id", F.size("antecedent").alias("ant_size"), F.explode("antecedent").alias("item")
+        "rule_id", F.size("rule_id.a").alias("ant_size"), F.explode("rule_id.a").alias("item")
     )
     fired = (
         holdings.select(*keys, "item")
@@ -51,7 +50,7 @@ def recommend_for_baskets(
         .where(F.col("hits") == F.col("ant_size"))
         .select(*keys, "rule_id")
     )
-    proposals = numbered.select("rule_id", F.explode(F.array_distinct("consequent")).alias("item"), "lift")
+    proposals = numbered.select("rule_id", F.explode("rule_id.c").alias("item"), "lift")
     candidates = (
         fired.join(sized_for_broadcast(proposals, rule_rows * 4), "rule_id")
         .join(holdings.select(*keys, "item"), [*keys, "item"], "left_anti")

@@ -19,7 +19,7 @@ from cartlens.sources.tables import BASKET_LINES_SCHEMA, INVOICE_LINES_SCHEMA
 
 LOADED = datetime.datetime(2021, 1, 10)
 
-# Six baskets built so that eggs are in 3, bacon in 4 and apple in 2 of them.
+# Made-up baskets for the test: eggs are in 3, bacon in 4 and apple in 2 of the six.
 SIX_BASKETS = [
     (1, 1, "01-01-2021", "eggs"),
     (2, 1, "01-01-2021", "bacon"),
@@ -164,6 +164,8 @@ def test_rounding_halves_to_even_on_the_double(spark):
     assert (row.a, row.b) == (0.062, 0.501)
 
 
+# Made-up invoice lines for the test, with a guest line, a cancellation, a zero price,
+# a zero quantity, a null price and an accounting adjustment.
 INVOICES = [
     ("1", "10001", "A", 2, "2021-01-01 18:00:00", "10", 1, "United Kingdom"),
     ("1", "10002", "B", 1, "2021-01-01 18:00:00", "5", 1, "United Kingdom"),
