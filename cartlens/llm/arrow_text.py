@@ -15,13 +15,22 @@ import pyarrow as pa
 
 # Text that is handled at once.  Memory per task is some 20 times this, or 20 times the
 # longest single text if that is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
+# Kinds of bytes: ASCII letters, other visible ASCII, bytes of wider characters, and white space.
+_LETTER, _SIGN, _WIDE, _CONTROL, _BLANK, _BREAK = range(6)
+_KIND = np.full(256, _CONTROL, np.uint8)
+_KIND[0x21:0x7F] = _SIGN
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KIND[0x80:] = _WIDE
+_KIND[0x09:0x0E] = _BREAK
+_KIND[0x20] = _BLANK
+
 
 class Pieces(NamedTuple):
     """Pieces of a text column: ``values[codes[splits[i]:splits[i + 1]]]`` are those of row i."""
@@ -74,20 +83,26 @@ def split_words(texts: pa.Array, lower_ascii: bool = False) -> Pieces:
 
 
 def split_chunks(texts: pa.Array) -> Pieces:
-    """Cut every text where white space follows a visible character.
+    """Cut every text into chunks that a byte-level BPE model can encode one by one.
 
-    The cuts fall only where a byte-level BPE split pattern cuts as well (none of its matches
-    holds white space after a visible character), so encoding the chunks one by one gives the
-    ids of the whole text.  Next to characters whose last bytes could be those of non-ASCII
-    white space no cut is made.
+    A cut falls only where the model's split pattern always ends a match, whatever stands
+    around: before white space that follows a visible character, after an ASCII letter that
+    no letter follows, and after a single line break or tab between visible characters.  Where
+    a character's last bytes could be those of non-ASCII white space no cut is made.
     """
     data, at = byte_offsets(texts)
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
-        visible = (data[:-1] > 0x20) & (data[:-1] != 0x7F)
-        before = np.concatenate([[0], data[:-2]])
-        visible &= (data[:-1] < 0x80) | ~np.isin(before, (0xC2, 0x80, 0x81, 0x9A))
-        cut[1:-1] = visible & _SPACE[data[1:]]
+        kind = _KIND[data]
+        left, right, cuts = kind[:-1], kind[1:], cut[1:-1]
+        np.logical_and(left < _CONTROL, right >= _BLANK, out=cuts)
+        unsure = np.flatnonzero(cuts & (left == _WIDE))
+        before = data[np.maximum(unsure - 1, 0)]
+        cuts[unsure[(before == 0xC2) | (before == 0x80) | (before == 0x81) | (before == 0x9A)]] = False
+        cuts |= (left == _LETTER) & (right == _SIGN)
+        cut[at] = True
+        breaks = np.flatnonzero((left == _BREAK) & ((right <= _SIGN) | (data[1:] == 0xC3)))
+        cuts[breaks[cut[breaks]]] = True
     cut[at] = True
     edges = np.flatnonzero(cut)
     if len(data) == 0:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ class ByteBpe:
             known = all(c in CHAR_BYTES for c in token)
             tokens[i] = bytes(CHAR_BYTES[c] for c in token) if known else token.encode()
         self.token_bytes = pa.array(tokens, pa.binary())
-        self.seen: dict[bytes, tuple[int, ...]] = {}
+        self.seen: dict[bytes, bytes] = {}  # ids as 32-bit integers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start and end in them."""
@@ -90,20 +90,22 @@ class ByteBpe:
         ids = list(map(self.seen.get, values))
         other = []
         tokenize = self.tokenizer.model.tokenize
-        for i, value in enumerate(values):
-            if ids[i] is not None:
-                continue
-            text = value.decode()
-            # An optional space and letters are one match of the split pattern: no need to split.
-            if (text[1:] if text[0] == " " else text).isalpha():
-                ids[i] = self.seen[value] = tuple([t.id for t in tokenize(value.decode("latin-1").translate(BYTE_CHARS))])
-            else:
-                other.append((i, text))
+        for i, packed in enumerate(ids):
+            if packed is None:
+                value = values[i]
+                text = value.decode()
+                # An optional space and letters are one match of the split pattern: no need to split.
+                if text.isalpha() or text[0] == " " and text[1:].isalpha():
+                    plain = text.isascii()
+                    found = tokenize(text.replace(" ", BYTE_CHARS[32]) if plain else value.decode("latin-1").translate(BYTE_CHARS))
+                    ids[i] = self.seen[value] = array("i", [t.id for t in found]).tobytes()
+                else:
+                    other.append((i, text))
         encoded = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
         for (i, _), found in zip(other, encoded):
-            ids[i] = self.seen[values[i]] = tuple(found.ids)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+            ids[i] = self.seen[values[i]] = array("i", found.ids).tobytes()
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         starts = np.cumsum(lengths) - lengths
         ends = np.concatenate([[0], np.cumsum(lengths[chunks.codes])])
         return flat[ragged_take(lengths, starts, chunks.codes)], ends[chunks.splits]
