@@ -129,7 +129,12 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name = marked.names[starts + j]
             print_a, print_b = print_a * _ODD[1] + name, print_b * _ODD[2] + (name ^ name >> np.uint64(29))
         row = np.searchsorted(marked.words.splits, starts, side="right") - 1
-        at = (starts - marked.words.splits[row]).astype(np.int32)
+        # A window that its own text repeats is sent once, where it starts first.
+        order = np.lexsort((print_b, print_a, row))
+        again = (np.diff(row[order]) == 0) & (np.diff(print_a[order]) == 0) & (np.diff(print_b[order]) == 0)
+        sent = np.sort(np.delete(order, np.flatnonzero(again) + 1))
+        row, print_a, print_b = row[sent], print_a[sent], print_b[sent]
+        at = (starts[sent] - marked.words.splits[row]).astype(np.int32)
         prints = [pa.array(_mixed(print_a).view(np.int64)), pa.array((_mixed(print_b) >> np.uint64(33)).astype(np.int32))]
         yield pa.RecordBatch.from_arrays([*prints, batch.column("doc_id").take(pa.array(row)), pa.array(at)], ["a", "b", "doc_id", "at"])
 
@@ -168,12 +173,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     landmarks = named.mapInArrow(_landmarks, f"name long, doc_id {kind}, at int")
     # What occurs once, or first, has one place.  It goes back to its own document, so that no
     # join brings all occurrences of a common passage together.
-    lone = landmarks.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("place"))
-    lone = lone.filter("n = 1").groupBy("place.doc_id").agg(F.collect_list("place.at").alias("lone"))
+    lone = landmarks.groupBy("name").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
+    lone = lone.filter("n = 1").groupBy("doc_id").agg(F.collect_list("at").alias("lone"))
     ready = docs.join(lone.hint("shuffle_hash"), "doc_id", "left")
     windows = ready.filter("doc_id is not null").mapInArrow(_windows, f"a long, b int, doc_id {kind}, at int")
-    firsts = windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("place"))
-    firsts = firsts.groupBy("place.doc_id").agg(F.collect_list("place.at").alias("firsts"))
+    firsts = windows.groupBy("a", "b").agg(F.min_by("at", "doc_id").alias("at"), F.min("doc_id").alias("doc_id"))
+    firsts = firsts.groupBy("doc_id").agg(F.collect_list("at").alias("firsts"))
     schema = T.StructType([*docs.schema.fields, T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return ready.join(firsts.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_remains, schema)
 
