@@ -7,8 +7,9 @@ each chunk is looked up under all four ways to leave one place out: no pair with
 distance is missed.  At a similarity of 0.75 fewer than 1 pair in 10,000 shares no such key.
 
 Documents that meet are linked only if their full sets are similar enough.  As only the groups
-matter, each document is first compared with the closest leader of its keys, and then only with
-documents of other groups that share a key with it; a group is never paired with itself.
+matter, each document is compared with one leader of its keys at a time, a new one in each
+round, while it is in another group.  What six rounds leave apart is then compared with every
+document of another group under its keys; a group is never paired with itself.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from cartlens.session import materialize
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_PLACES = 8, 4
 SIMILAR_PERCENT = 75
+LEADER_ROUNDS = 6
 _ODD = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, CHUNKS * CHUNK_PLACES, np.uint64) | np.uint64(1)
 
 
@@ -131,27 +133,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Equal sets are one node, so a text with many copies is compared once.
     nodes = materialize(filled.groupBy("n_shingles", "a", "b").agg(F.min("doc_id").alias("id")))
     members = signed.select(F.col("doc_id").alias("id"), "keys").join(nodes.select("id"), "id").select("id", F.explode("keys").alias("key"))
-    leaders = members.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    met = materialize(members.join(leaders, "key").select("key", "id", "leader"))
+    shared = members.groupBy("key").count().filter("count > 1")
+    met = materialize(members.join(shared, "key").select("key", "id"))
     known = met.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(docs.join(known, "doc_id", "left_semi").mapInArrow(_shingled, f"id {kind}, shingles array<long>"))
 
-    met_often = met.filter("id != leader").groupBy("id", "leader").count()
-    closest = met_often.groupBy("id").agg(F.max_by("leader", "count").alias("leader"))
-    links = materialize(_linked(closest.select(F.col("id").alias("x"), F.col("leader").alias("y")), sets))
     met_ids = sets.select("id")
-    for everyone in (False, True):
-        groups = smallest_reachable(met_ids, links)
+    groups, links = met_ids.select("id", F.col("id").alias("group")), None
+    for turn in range(LEADER_ROUNDS + 1):
         grouped = met.join(groups, "id")
-        led = groups.select(F.col("id").alias("leader"), F.col("group").alias("led"))
-        apart = grouped.join(led, "leader").filter("group != led").select("key", F.col("id").alias("x"), "leader", F.col("group").alias("own"))
-        if everyone:
-            other = grouped.select("key", F.col("id").alias("y"), F.col("group").alias("other"))
-            pairs = apart.join(other, "key").filter("own != other").select("x", "y").distinct()
+        leader = F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(turn))).alias("leader")
+        # Only keys under which documents of several groups meet have anything left to compare.
+        several = grouped.groupBy("key").agg(leader, F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+        apart = grouped.join(several, "key").filter("group != leader.group").select("key", F.col("id").alias("x"), F.col("group").alias("own"), F.col("leader.id").alias("y"))
+        apart = materialize(apart)
+        if apart.isEmpty():
+            break
+        if turn < LEADER_ROUNDS:
+            pairs = apart.groupBy("x", "y").count().groupBy("x").agg(F.max_by("y", "count").alias("y"))
         else:
-            pairs = apart.select("x", F.col("leader").alias("y")).distinct()
-        links = materialize(links.union(_linked(pairs, sets)))
-    groups = smallest_reachable(met_ids, links)
+            other = grouped.select("key", F.col("id").alias("y"), F.col("group").alias("other"))
+            pairs = apart.drop("y").join(other, "key").filter("own != other").select("x", "y").distinct()
+        found = _linked(pairs, sets)
+        links = materialize(found if links is None else links.union(found))
+        groups = smallest_reachable(met_ids, links)
     named = nodes.join(groups, "id", "left").select("n_shingles", "a", "b", F.coalesce("group", "id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "a", "b").join(named, ["n_shingles", "a", "b"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
