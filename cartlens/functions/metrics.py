@@ -90,6 +90,7 @@ def rule_measures(n: Column, a: Column, c: Column, j: Column) -> dict[str, Colum
       null when ``a`` or ``c`` is 0
     """
     nd, ad, cd, jd = (x.cast("double") for x in (n, a, c, j))
+    nd = F.nullif(nd, F.lit(0.0))  # without baskets no share is defined
     sides_present = (a > 0) & (c > 0)
     strength = association_strength(n, a, c, j)
     zden = zhang_denominator(n, a, c, j)
@@ -99,7 +100,7 @@ def rule_measures(n: Column, a: Column, c: Column, j: Column) -> dict[str, Colum
         "support": jd / nd,
         "confidence": F.when(a > 0, jd / ad),
         "lift": F.when(sides_present, (jd * nd) / (ad * cd)),
-        "leverage": (jd * nd - ad * cd) / (nd * nd),
+        "leverage": strength.cast("double") / (nd * nd),
         "conviction": F.when(a <= 0, F.lit(None).cast("double"))
         .when(j == a, F.lit(float("inf")))
         .otherwise((ad * (nd - cd)) / (nd * (ad - jd))),

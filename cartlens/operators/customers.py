@@ -50,8 +50,8 @@ def population_rates(customers: DataFrame, count_col: str = "num_transactions",
     """``customer_count, purchase_frequency, repeat_rate, churn_rate`` (per group if given)."""
     return customers.groupBy(*group_cols).agg(
         F.count("*").alias("customer_count"),
-        (F.sum(count_col) / F.count("*")).alias("purchase_frequency"),
-        (F.count_if(F.col(count_col) > 1) / F.count("*")).alias("repeat_rate"),
+        F.try_divide(F.sum(count_col), F.count("*")).alias("purchase_frequency"),
+        F.try_divide(F.count_if(F.col(count_col) > 1), F.count("*")).alias("repeat_rate"),
     ).withColumn("churn_rate", 1 - F.col("repeat_rate"))
 
 

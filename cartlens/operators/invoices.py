@@ -26,7 +26,7 @@ INVOICE_COLUMNS = (
 AMOUNT_TYPE = "decimal(38,4)"
 
 # The invoice number is digits, optionally after one leading letter (C = cancellation).
-INVOICE_NO_SHAPE = r"^[A-Za-z]?[0-9]+$"
+INVOICE_NO_SHAPE = r"^[A-Za-z]?[0-9]+\z"
 
 # Columns an invoice line cannot do without, checked in this order.
 REQUIRED_INVOICE_FIELDS = ("invoice_no", "stock_code", "quantity", "invoice_ts", "country")

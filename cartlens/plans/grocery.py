@@ -191,6 +191,18 @@ def pair_rule_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def complement_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each named rule, the share of baskets without the consequent, and of those with the
+    antecedent but without the consequent."""
+    counts = pair_rule_metrics(spark, tables_dir)
+    share = lambda n: F.try_divide(n, F.col("basket_count"))
+    return counts.select(
+        "probe_id",
+        share(F.col("basket_count") - F.col("consequent_count")).alias("not_consequent_support"),
+        share(F.col("antecedent_count") - F.col("joint_count")).alias("antecedent_only_support"),
+    )
+
+
 # -- itemsets ----------------------------------------------------------------------------------
 
 
@@ -390,6 +402,12 @@ def lift_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rule_grid(rules, "lift")
 
 
+def rule_confidence_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consequent x antecedent cells of the cross-selling rules, holding confidence."""
+    rules = cross_sell_rules(spark, tables_dir)
+    return R.rule_grid(rules, "confidence")
+
+
 def basket_recommendations(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Up to ``n`` missing items per basket from the cross-selling rules it triggers, by lift."""
     g = _basket_source(spark, tables_dir)

@@ -79,14 +79,14 @@ def customer_population(spark: SparkSession, tables_dir: str, share: float = TOP
 
 
 def approx_customer_population(
-    spark: SparkSession, tables_dir: str, share: float = TOP_SHARE, rsd: float = 0.005, exact_below: int = 2000
+    spark: SparkSession, tables_dir: str, share: float = TOP_SHARE, lg_entries: int = 16
 ) -> DataFrame:
-    """Customer count estimated with HyperLogLog (relative error ``rsd``), counted exactly
-    when the estimate is small so that small populations are never estimated."""
+    """Customer count estimated with a theta sketch of ``2 ** lg_entries`` entries.
+
+    The sketch is exact until it is full (about 65,000 customers) and then within about 1%."""
     ids = _cleaned(spark, tables_dir).where(F.col("customer_id").isNotNull()).select("customer_id")
-    estimate = ids.agg(F.approx_count_distinct("customer_id", rsd).alias("customer_count"))
-    if estimate.first()["customer_count"] < exact_below:
-        return customer_population(spark, tables_dir, share)
+    sketch = F.theta_sketch_agg("customer_id", lg_entries)
+    estimate = ids.agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("customer_count"))
     return estimate.select(
         "customer_count", F.floor(F.col("customer_count") * F.lit(share)).cast("bigint").alias("top_share_count")
     )
@@ -351,6 +351,10 @@ def invoice_cross_sell_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_cross_sell_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-selling rules mined separately in every country with at least 100 invoices."""
     inc = _product_incidence(_cleaned(spark, tables_dir))
+    # Elsewhere the threshold lies below one invoice, so every pair would be counted and dropped.
+    invoices = inc.select("country", "invoice_no").distinct().groupBy("country").count()
+    large = invoices.where(F.col("count") >= MIN_COUNTRY_INVOICES).select("country")
+    inc = inc.join(large, "country", "left_semi")
     miner = I.ItemsetMiner(inc, ["country", "invoice_no"], PRODUCT_RULE_SUPPORT, group_cols=["country"]).run(2)
     counted = R.rule_counts(miner.itemsets(), miner.itemset_rows, group_cols=["country"])
     counted = counted.where(F.col("n_baskets") >= MIN_COUNTRY_INVOICES)

@@ -8,8 +8,6 @@ again without losing or double counting a line.
 
 from __future__ import annotations
 
-import datetime
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +28,8 @@ from cartlens.streaming.common import (
 )
 
 # Lines may arrive up to two months after the purchase day; state for a basket or a
-# (basket, item) pair is kept this long past the purchase day.
+# (basket, item) pair is kept this long after a line of it arrived.  Event time is the arrival:
+# purchase dates are typed text, and one mistyped future date would close all other baskets.
 LATE_ARRIVAL = "62 days"
 
 
@@ -82,20 +81,21 @@ def start_item_support(
     """Keep basket counts per item, and the basket total, current as lines arrive.
 
     Each line yields two keys: its (basket, item) pair and its basket alone (item null).
-    Both are de-duplicated with event-time state that expires ``LATE_ARRIVAL`` after the
-    purchase day, so a late line still lands in its own basket and a repeated line or a
+    Both are de-duplicated with state that expires ``LATE_ARRIVAL`` after the first line
+    arrived, so a late line still lands in its own basket and a repeated line or a
     repeated item adds nothing.  The counts per key are then a running aggregate; the
     null key holds N.  Every micro-batch publishes the full count table as a new version.
     """
     valid = _valid_stream(read_feed(spark, feed_dir, BASKET_LINES_SCHEMA, max_files_per_trigger)).withColumn(
-        "purchase_ts", F.col("purchase_date").cast("timestamp")
+        "loaded_at", F.col("loaded_at").cast("timestamp")
     )
-    keys = valid.select("member_number", "purchase_ts", F.col("item_description").alias("item")).unionByName(
-        valid.select("member_number", "purchase_ts", F.lit(None).cast("string").alias("item"))
+    basket = ["member_number", "purchase_date", "loaded_at"]
+    keys = valid.select(*basket, F.col("item_description").alias("item")).unionByName(
+        valid.select(*basket, F.lit(None).cast("string").alias("item"))
     )
     counts = (
-        keys.withWatermark("purchase_ts", LATE_ARRIVAL)
-        .dropDuplicates(["member_number", "purchase_ts", "item"])
+        keys.withWatermark("loaded_at", LATE_ARRIVAL)
+        .dropDuplicatesWithinWatermark(["member_number", "purchase_date", "item"])
         .groupBy("item")
         .count()
     )
@@ -150,9 +150,6 @@ BASKET_STATE_SCHEMA = T.StructType(
 def basket_reviser():
     """The per-basket state function.  It is built inside this call so that Spark ships it
     to the Python workers by value, with no need to install this package there."""
-    epoch = datetime.date(1970, 1, 1)
-    day_ms = 86_400_000
-
     def revise(key, batches, state):
         """Merge newly arrived lines into one basket's state and emit the revised basket."""
         if state.hasTimedOut:
@@ -163,8 +160,9 @@ def basket_reviser():
         if state.exists:
             line_ids, items, revision = state.get
             entries.update(zip(line_ids, items))
-        before = len(entries)
+        before, newest_ms = len(entries), 0
         for pdf in batches:
+            newest_ms = max(newest_ms, int(pdf["loaded_at"].max().timestamp() * 1000))
             for line_id, item in zip(pdf["line_id"].tolist(), pdf["item_description"].tolist()):
                 entries.setdefault(int(line_id), item)
         ordered = sorted(entries.items())
@@ -174,10 +172,9 @@ def basket_reviser():
         if changed:
             revision += 1
         state.update((ids, names, revision))
-        # Close the basket once the watermark (which trails the newest purchase day by the
-        # late window) passes the end of this basket's day.
-        day_end_ms = (key[1] - epoch).days * day_ms + day_ms
-        state.setTimeoutTimestamp(max(day_end_ms, state.getCurrentWatermarkMs() + 1))
+        # Close the basket once the watermark, which trails the newest arrival by the late
+        # window, passes the arrival of its newest line.
+        state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs() + 1))
         if changed:
             yield pd.DataFrame(
                 {
@@ -200,16 +197,16 @@ def start_basket_assembly(
     """Assemble member-day baskets from the stream, revising a basket when lines arrive late.
 
     State per basket (its line ids and items) lives in the state store and is closed when
-    the event-time watermark passes the purchase day plus the late window.  Each revision
+    no line of it has arrived for the late window.  Each revision
     is appended to ``out_dir/basket_revisions`` by an exactly-once file sink; the basket
     table is that log read with the newest revision per basket (an upsert resolved on
     read, so no file is ever rewritten).
     """
     valid = _valid_stream(read_feed(spark, feed_dir, BASKET_LINES_SCHEMA, max_files_per_trigger)).withColumn(
-        "purchase_ts", F.col("purchase_date").cast("timestamp")
+        "loaded_at", F.col("loaded_at").cast("timestamp")
     )
     revised = (
-        valid.withWatermark("purchase_ts", LATE_ARRIVAL)
+        valid.withWatermark("loaded_at", LATE_ARRIVAL)
         .groupBy("member_number", "purchase_date")
         .applyInPandasWithState(
             basket_reviser(),
