@@ -6,10 +6,12 @@ of four.  If two differ in at most 15 places, one chunk differs in at most one (
 each chunk is looked up under all four ways to leave one place out: no pair within that
 distance is missed.  At a similarity of 0.75 fewer than 1 pair in 10,000 shares no such key.
 
-Documents that meet are linked only if their full sets are similar enough.  As only the groups
-matter, each document is compared with one leader of its keys at a time, a new one in each
-round, while it is in another group.  What six rounds leave apart is then compared with every
-document of another group under its keys; a group is never paired with itself.
+Documents that meet are linked only if their full sets are similar enough.  Two sets have no
+more in common than what either shares with any other set, so counting the shingles that occur
+elsewhere too rules out most pairs at once, and with them whole documents.  As only the groups
+matter, each document is first compared with one leader of its keys, the one with the fewest
+shingles of its own.  What is still apart is then compared with every document of another group
+under its keys that isn't ruled out; a group is never paired with itself.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,7 +30,7 @@ from cartlens.session import materialize
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_PLACES = 8, 4
 SIMILAR_PERCENT = 75
-LEADER_ROUNDS = 6
+LEADER_ROUNDS = 2
 _ODD = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, CHUNKS * CHUNK_PLACES, np.uint64) | np.uint64(1)
 
 
@@ -91,25 +93,26 @@ def _shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["id", "shingles"])
 
 
+def _similar(common: Column, x: Column, y: Column) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` with ``common`` shingles in common are linked."""
+    return F.lit(100) * common >= F.lit(SIMILAR_PERCENT) * (x + y - common)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (x, y) whose full sets are similar enough."""
-    size = sets.select("id", F.size("shingles").alias("n"))
-    fits = lambda small, large: F.lit(100) * small >= F.lit(SIMILAR_PERCENT) * large
-    x, y = (size.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}")) for c in "xy")
-    close = pairs.join(x, "x").join(y, "y").filter(fits(F.least("n_x", "n_y"), F.greatest("n_x", "n_y"))).select("x", "y")
+    """Those of ``pairs`` (x, y and other columns) whose full sets are similar enough."""
     x, y = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s_{c}")) for c in "xy")
-    both = close.join(x, "x").join(y, "y")
+    both = pairs.join(x, "x").join(y, "y")
     common = F.size(F.array_intersect("s_x", "s_y"))
-    return both.filter(fits(common, F.size("s_x") + F.size("s_y") - common)).select("x", "y")
+    return both.filter(_similar(common, F.size("s_x"), F.size("s_y"))).select(pairs.columns)
 
 
-def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, group) for each of ``nodes`` (id): the smallest id reachable over ``links`` (x, y)."""
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(id, group) for each id in ``links`` (x, y): the smallest id reachable over them."""
     both = materialize(links.select("x", "y").union(links.select("y", "x")).distinct())
-    groups = nodes.select("id", F.col("id").alias("group"))
+    groups = both.groupBy(F.col("x").alias("id")).agg(F.least("id", F.min("y")).alias("group"))
     while True:
         near = both.join(groups, both.x == groups.id).groupBy("y").agg(F.min("group").alias("near"))
-        lower = groups.join(near, groups.id == near.y, "left").select("id", F.col("group").alias("old"), F.least("group", "near").alias("group"))
+        lower = groups.join(near, groups.id == near.y).select("id", F.col("group").alias("old"), F.least("group", "near").alias("group"))
         # Follow the new group's own group as well, which halves the remaining way.
         onward = lower.select(F.col("id").alias("group"), F.col("group").alias("next"))
         groups = materialize(lower.join(onward, "group").select("id", "old", F.least("group", "next").alias("group")))
@@ -138,25 +141,36 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     known = met.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(docs.join(known, "doc_id", "left_semi").mapInArrow(_shingled, f"id {kind}, shingles array<long>"))
 
-    met_ids = sets.select("id")
-    groups, links = met_ids.select("id", F.col("id").alias("group")), None
+    alone = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    alone = alone.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sizes = sets.select("id", F.size("shingles").cast("long").alias("n")).join(alone, "id", "left")
+    sizes = sizes.select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    sizes = materialize(sizes.filter(_similar(F.col("common"), F.col("n"), F.col("common"))))
+    met = materialize(met.join(sizes, "id"))
+    possible = _similar(F.least("common", "other.common"), F.col("n"), F.col("other.n"))
+
+    groups = sizes.select("id", F.col("id").alias("group"))
     for turn in range(LEADER_ROUNDS + 1):
-        grouped = met.join(groups, "id")
-        leader = F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(turn))).alias("leader")
+        grouped = met.join(groups, "id").select("key", "group", F.struct("id", "group", "n", "common").alias("other"))
+        order = F.struct((F.col("other.n") - F.col("other.common")) / F.col("other.n") if turn == 0 else F.lit(0), F.xxhash64("other.id", F.lit(turn)))
         # Only keys under which documents of several groups meet have anything left to compare.
-        several = grouped.groupBy("key").agg(leader, F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        apart = grouped.join(several, "key").filter("group != leader.group").select("key", F.col("id").alias("x"), F.col("group").alias("own"), F.col("leader.id").alias("y"))
-        apart = materialize(apart)
-        if apart.isEmpty():
-            break
+        several = grouped.groupBy("key").agg(F.min_by("other", order).alias("leader"), F.min("group").alias("low"), F.max("group").alias("high"))
+        several = several.filter("low < high").select("key", "leader")
+        apart = grouped.join(several, "key").filter("group != leader.group").select("key", "other.*", "leader")
         if turn < LEADER_ROUNDS:
-            pairs = apart.groupBy("x", "y").count().groupBy("x").agg(F.max_by("y", "count").alias("y"))
+            pairs = apart.withColumnRenamed("leader", "other").filter(possible).groupBy("id", "group", "other").count()
+            pairs = pairs.groupBy(F.col("id").alias("x"), "group").agg(F.max_by("other", "count").alias("other"))
+            pairs = pairs.select("x", F.col("other.id").alias("y"), "group", F.col("other.group").alias("near"))
         else:
-            other = grouped.select("key", F.col("id").alias("y"), F.col("group").alias("other"))
-            pairs = apart.drop("y").join(other, "key").filter("own != other").select("x", "y").distinct()
-        found = _linked(pairs, sets)
-        links = materialize(found if links is None else links.union(found))
-        groups = smallest_reachable(met_ids, links)
+            # Of two documents outside the leader's group, one looks for the other.
+            once = (F.col("other.group") == F.col("leader.group")) | (F.col("group") < F.col("other.group"))
+            pairs = apart.join(grouped.select("key", "other"), "key").filter((F.col("group") != F.col("other.group")) & once & possible)
+            pairs = pairs.select(F.col("id").alias("x"), F.col("other.id").alias("y"), "group", F.col("other.group").alias("near")).distinct()
+        links = materialize(_linked(pairs, sets).select(F.col("group").alias("x"), F.col("near").alias("y")).distinct())
+        if links.isEmpty():
+            continue
+        merged = smallest_reachable(links).select(F.col("id").alias("group"), F.col("group").alias("into"))
+        groups = materialize(groups.join(merged, "group", "left").select("id", F.coalesce("into", "group").alias("group")))
     named = nodes.join(groups, "id", "left").select("n_shingles", "a", "b", F.coalesce("group", "id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "a", "b").join(named, ["n_shingles", "a", "b"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
