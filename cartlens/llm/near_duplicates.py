@@ -8,7 +8,9 @@ distance is missed.  At a similarity of 0.75 fewer than 1 pair in 10,000 shares
 
 Documents that meet are linked only if their full sets are similar enough.  Two sets have no
 more in common than what either shares with any other set, so counting the shingles that occur
-elsewhere too rules out most pairs at once, and with them whole documents.  As only the groups
+elsewhere too rules out many pairs at once, and with them whole documents.  A bitmap of each
+set, in which every shingle flips one bit, rules out more: two sets differ in at least as many
+shingles as their bitmaps differ in bits.  Neither rules out a similar pair.  As only the groups
 matter, each document is first compared with one leader of its keys, the one with the fewest
 shingles of its own.  What is still apart is then compared with every document of another group
 under its keys that isn't ruled out; a group is never paired with itself.
@@ -17,6 +19,8 @@ under its keys that isn't ruled out; a group is never paired with itself.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,7 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_PLACES = 8, 4
 SIMILAR_PERCENT = 75
 LEADER_ROUNDS = 2
+BITMAP_LONGS = 16
 _ODD = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, CHUNKS * CHUNK_PLACES, np.uint64) | np.uint64(1)
 
 
@@ -87,10 +92,16 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Full sets with their bitmaps."""
     for batch in text_slices(batches, "text"):
         hashes, splits = shingle_sets(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(hashes.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["id", "shingles"])
+        some, flips = np.flatnonzero(np.diff(splits)), np.uint64(1) << (hashes & np.uint64(63))
+        bits, place = np.zeros((len(splits) - 1, BITMAP_LONGS), np.uint64), hashes >> np.uint64(6) & np.uint64(BITMAP_LONGS - 1)
+        for k in range(BITMAP_LONGS if len(some) else 0):
+            bits[some, k] = np.bitwise_xor.reduceat(np.where(place == k, flips, np.uint64(0)), splits[:-1][some])
+        bitmaps = pa.FixedSizeListArray.from_arrays(pa.array(bits.reshape(-1).view(np.int64)), BITMAP_LONGS).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, bitmaps], ["id", "shingles", "bitmap"])
 
 
 def _similar(common: Column, x: Column, y: Column) -> Column:
@@ -139,26 +150,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("key").count().filter("count > 1")
     met = materialize(members.join(shared, "key").select("key", "id"))
     known = met.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(docs.join(known, "doc_id", "left_semi").mapInArrow(_shingled, f"id {kind}, shingles array<long>"))
+    sets = materialize(docs.join(known, "doc_id", "left_semi").mapInArrow(_shingled, f"id {kind}, shingles array<long>, bitmap array<long>"))
 
     alone = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     alone = alone.filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sizes = sets.select("id", F.size("shingles").cast("long").alias("n")).join(alone, "id", "left")
-    sizes = sizes.select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    bits = [f"b{k}" for k in range(BITMAP_LONGS)]
+    sizes = sets.select("id", F.size("shingles").cast("long").alias("n"), *(F.col("bitmap")[k].alias(b) for k, b in enumerate(bits))).join(alone, "id", "left")
+    sizes = sizes.select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"), *bits)
     sizes = materialize(sizes.filter(_similar(F.col("common"), F.col("n"), F.col("common"))))
     met = materialize(met.join(sizes, "id"))
-    possible = _similar(F.least("common", "other.common"), F.col("n"), F.col("other.n"))
+    differ = reduce(add, (F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in bits))
+    most = F.shiftright(F.col("n") + F.col("other.n") - differ, 1)
+    possible = _similar(F.least("common", "other.common", most), F.col("n"), F.col("other.n"))
 
     groups = sizes.select("id", F.col("id").alias("group"))
     for turn in range(LEADER_ROUNDS + 1):
-        grouped = met.join(groups, "id").select("key", "group", F.struct("id", "group", "n", "common").alias("other"))
+        grouped = met.join(groups, "id").select("key", "group", F.struct("id", "group", "n", "common", *bits).alias("other"))
         order = F.struct((F.col("other.n") - F.col("other.common")) / F.col("other.n") if turn == 0 else F.lit(0), F.xxhash64("other.id", F.lit(turn)))
         # Only keys under which documents of several groups meet have anything left to compare.
         several = grouped.groupBy("key").agg(F.min_by("other", order).alias("leader"), F.min("group").alias("low"), F.max("group").alias("high"))
         several = several.filter("low < high").select("key", "leader")
         apart = grouped.join(several, "key").filter("group != leader.group").select("key", "other.*", "leader")
         if turn < LEADER_ROUNDS:
-            pairs = apart.withColumnRenamed("leader", "other").filter(possible).groupBy("id", "group", "other").count()
+            pairs = apart.withColumnRenamed("leader", "other").filter(possible)
+            pairs = pairs.groupBy("id", "group", F.struct("other.id", "other.group").alias("other")).count()
             pairs = pairs.groupBy(F.col("id").alias("x"), "group").agg(F.max_by("other", "count").alias("other"))
             pairs = pairs.select("x", F.col("other.id").alias("y"), "group", F.col("other.group").alias("near"))
         else:
