@@ -128,10 +128,13 @@ def numeric_profile(lines: DataFrame, home_country: str, exact: bool = True, acc
         quart[2].alias("p75"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    names = lambda values: F.explode(F.array(*map(F.lit, values)))
+    every = lines.sparkSession.range(1).select(names(["raw", "cleaned", "segment"]).alias("stage"))
+    every = every.select("stage", names(PROFILE_COLUMNS).alias("column_name"))
+    return every.join(stats, ["stage", "column_name"], "left").select(
         "stage",
         "column_name",
-        "value_count",
+        F.coalesce("value_count", F.lit(0).cast("bigint")).alias("value_count"),
         "mean",
         F.when(F.col("value_count") >= 2, F.col("std")).alias("std"),
         "min",
