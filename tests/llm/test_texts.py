@@ -42,6 +42,11 @@ def test_near_duplicates_match_all_pairs(spark, documents, texts):
     for k in range(12):  # a chain: each differs a little from the one before
         long[9 * k] = f"edit{k}"
         edited.append(" ".join(long))
+    for k in range(40):  # a family: copies with one to eight edits, many of them just too far apart
+        copy = [f"f{i}" for i in range(150)]
+        for i in rng.sample(range(150), 1 + k % 8):
+            copy[i] = f"own{k}_{i}"
+        edited.append(" ".join(copy))
     texts = texts + edited
     sets = []
     for text in texts:
