@@ -122,6 +122,7 @@ def _landmarks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
+        batch = batch.filter(batch.column("doc_id").is_valid())
         marked = mark(batch.column("text"))
         starts = _doubtful(marked, batch.column("lone"))
         print_a, print_b = np.zeros((2, len(starts)), np.uint64)
@@ -176,7 +177,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     lone = landmarks.groupBy("name").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
     lone = lone.filter("n = 1").groupBy("doc_id").agg(F.collect_list("at").alias("lone"))
     ready = docs.join(lone.hint("shuffle_hash"), "doc_id", "left")
-    windows = ready.filter("doc_id is not null").mapInArrow(_windows, f"a long, b int, doc_id {kind}, at int")
+    # Texts without a doc_id are left out by the task: a filter here would shuffle all texts twice.
+    windows = ready.mapInArrow(_windows, f"a long, b int, doc_id {kind}, at int")
     firsts = windows.groupBy("a", "b").agg(F.min_by("at", "doc_id").alias("at"), F.min("doc_id").alias("doc_id"))
     firsts = firsts.groupBy("doc_id").agg(F.collect_list("at").alias("firsts"))
     schema = T.StructType([*docs.schema.fields, T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
