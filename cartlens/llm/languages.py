@@ -25,8 +25,12 @@ PART_BYTES = 32
 SMOOTHING = 0.1
 # Texts per language that learning reads, about: more add nothing to the piece probabilities.
 LEARN_TEXTS = 1000
-# Words whose probabilities a task remembers from batch to batch (some 80 MB at most).
-SEEN_WORDS = 400_000
+# Words whose probabilities a task remembers from batch to batch (some 30 MB at most), and how
+# many new ones it works out at once.
+SEEN_WORDS = 150_000
+WORDS_AT_ONCE = 8192
+# Text that learning takes at once; its lattices need some 200 times as much.
+LEARN_BYTES = 1 << 18
 
 
 class Pieces:
@@ -112,13 +116,16 @@ class WordScores:
             self.seen, self.scores = {}, self.scores[:0]
         new = [w for w in listed if w not in self.seen]
         if new:
-            starts, first, ids = self.pieces.lattice(pa.array(new, pa.binary()))
-            ends = starts[1:] + np.arange(len(starts) - 1)
-            parts = np.log(_sums(starts, ids, self.likely)[ends])
             self.seen.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
-            self.scores = np.concatenate([self.scores, np.add.reduceat(parts, first[:-1], axis=0)])
+            found = [self._work_out(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]
+            self.scores = np.concatenate([self.scores, *found])
         return self.scores[np.fromiter(map(self.seen.__getitem__, listed), np.int64, len(listed))]
 
+    def _work_out(self, words: list[bytes]) -> np.ndarray:
+        starts, first, ids = self.pieces.lattice(pa.array(words, pa.binary()))
+        ends = starts[1:] + np.arange(len(starts) - 1)
+        return np.add.reduceat(np.log(_sums(starts, ids, self.likely)[ends]), first[:-1], axis=0)
+
 
 def learn_languages(labelled: DataFrame, vocabulary: str, texts: int = LEARN_TEXTS) -> tuple[list[str], np.ndarray]:
     """Learn from about ``texts`` different texts per language of ``labelled`` (text, lang).
@@ -130,7 +137,7 @@ def learn_languages(labelled: DataFrame, vocabulary: str, texts: int = LEARN_TEX
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, totals = Pieces(vocabulary), {}
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", LEARN_BYTES):
             codes, values, splits = split_words(batch.column("text"), lower_ascii=True)
             if not len(codes):
                 continue
