@@ -17,6 +17,7 @@ from cartlens.operators import itemsets as I
 from cartlens.operators import rules as R
 from cartlens.operators.ranking import ordered_positions
 from cartlens.operators.recommend import recommend_for_baskets
+from cartlens.session import new_output_folder
 from cartlens.sources.tables import read_invoice_lines, read_variable_notes
 
 HOME_COUNTRY = "United Kingdom"
@@ -120,10 +121,12 @@ CLTV_COLUMNS = (
 )
 
 
-def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spend summary, average order value, margin, customer value and lifetime value per
-    home-country customer."""
-    return _home_customers(spark, tables_dir).select(*CLTV_COLUMNS)
+    home-country customer, written to ``out_dir`` (a new folder if none is given) and read back."""
+    out_dir = out_dir or new_output_folder(spark, "customer_lifetime_value")
+    _home_customers(spark, tables_dir).select(*CLTV_COLUMNS).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def purchase_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,15 +208,18 @@ def order_based_cltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative share of home-country revenue by customer rank (the 80/20 check)."""
-    spend = _home_customers(spark, tables_dir).select("customer_id", "spent_money")
+    # Amounts have four decimals.  Sums of whole numbers are exact, so the shares end at 1.
+    spend = _home_customers(spark, tables_dir).select(
+        "customer_id", "spent_money", F.round(F.col("spent_money") * 10_000).alias("parts")
+    )
     ranked = ordered_positions(
         spend,
         [F.col("spent_money").desc(), F.col("customer_id").asc()],
         position_col="customer_rank",
-        running_sum_of="spent_money",
+        running_sum_of="parts",
         running_sum_col="running",
     )
-    totals = spend.agg(F.count("*").alias("n"), F.sum("spent_money").alias("total"))
+    totals = spend.agg(F.count("*").alias("n"), F.sum("parts").alias("total"))
     return ranked.crossJoin(F.broadcast(totals)).select(
         "customer_rank",
         "customer_id",
@@ -310,21 +316,9 @@ def product_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("invoice_no").alias("invoices"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    ranked = C.worse_counts(per_code, "revenue", False, "_smaller")
-    # Products with strictly larger revenue = all - (smaller or equal).
-    equal = per_code.groupBy("revenue").agg(F.count("*").alias("_equal"))
-    total = per_code.agg(F.count("*").alias("_all"))
-    return (
-        ranked.join(equal, "revenue")
-        .crossJoin(F.broadcast(total))
-        .select(
-            "stock_code",
-            "revenue",
-            "units",
-            "invoices",
-            "customers",
-            (1 + F.col("_all") - F.col("_smaller") - F.col("_equal")).cast("bigint").alias("revenue_rank"),
-        )
+    ranked = C.worse_counts(per_code, "revenue", True, "_larger")
+    return ranked.select(
+        "stock_code", "revenue", "units", "invoices", "customers", (1 + F.col("_larger")).alias("revenue_rank")
     )
 
 
