@@ -30,8 +30,8 @@ from cartlens.session import sized_for_broadcast
 RULE_COLUMNS = ("antecedent", "consequent", *RULE_MEASURES)
 COUNT_COLUMNS = ("n_baskets", "antecedent_count", "consequent_count", "joint_count")
 
-# Bit masks are 64-bit, so one itemset can be split this way up to this many items.
-MAX_SPLIT_ITEMS = 62
+# Items whose splits are listed at once; larger itemsets are split in several steps.
+SPLIT_ITEMS = 16
 
 
 def rule_counts(itemsets: DataFrame, itemset_rows: int, group_cols=()) -> DataFrame:
@@ -44,42 +44,26 @@ def rule_counts(itemsets: DataFrame, itemset_rows: int, group_cols=()) -> DataFr
     """
     g = list(group_cols)
     multi = itemsets.where(F.col("item_count") >= 2)
-    oversized = multi.where(F.col("item_count") > MAX_SPLIT_ITEMS)
-    splits = (
-        multi.where(F.col("item_count") <= MAX_SPLIT_ITEMS)
-        .select(
-            *g,
-            "items",
-            "n_baskets",
-            F.col("basket_count").alias("joint_count"),
-            F.explode(F.expr("sequence(CAST(1 AS BIGINT), shiftleft(CAST(1 AS BIGINT), item_count) - 2)")).alias("mask"),
-        )
-        .select(
-            *g,
-            "n_baskets",
-            "joint_count",
-            F.expr("filter(items, (x, i) -> (mask >> i) & 1 = 1)").alias("antecedent"),
-            F.expr("filter(items, (x, i) -> (mask >> i) & 1 = 0)").alias("consequent"),
-        )
-    )
+    kept = [*g, "items", "item_count", "n_baskets", F.col("basket_count").alias("joint_count")]
+    splits = multi.select(*kept, F.expr("CAST(array() AS array<int>)").alias("masks"))
+    most = multi.agg(F.max("item_count")).first()[0] or 0
+    for done in range(0, most, SPLIT_ITEMS):
+        width = f"greatest(least(CAST(item_count AS INT) - {done}, {SPLIT_ITEMS}), 0)"
+        mask = F.explode(F.expr(f"sequence(0, shiftleft(1, {width}) - 1)")).alias("mask")
+        splits = splits.select("*", mask).withColumn("masks", F.array_append("masks", F.col("mask"))).drop("mask")
+    taken = f"shiftright(masks[CAST(floor(i / {SPLIT_ITEMS}) AS INT)], i % {SPLIT_ITEMS}) & 1"
+    splits = splits.select(
+        *g,
+        "n_baskets",
+        "joint_count",
+        F.expr(f"filter(items, (x, i) -> ({taken}) = 1)").alias("antecedent"),
+        F.expr(f"filter(items, (x, i) -> ({taken}) = 0)").alias("consequent"),
+    ).where((F.size("antecedent") > 0) & (F.size("consequent") > 0))
     side = itemsets.select(*g, "items", "basket_count")
     side = sized_for_broadcast(side, itemset_rows)
     ants = side.select(*g, F.col("items").alias("antecedent"), F.col("basket_count").alias("antecedent_count"))
     cons = side.select(*g, F.col("items").alias("consequent"), F.col("basket_count").alias("consequent_count"))
     rules = splits.join(ants, [*g, "antecedent"]).join(cons, [*g, "consequent"])
-    # Splitting an itemset of more than 62 items is not supported; fail rather than skip it.
-    rules = rules.unionByName(
-        oversized.select(
-            *g,
-            F.raise_error(F.lit("itemset too large to split into rules")).cast("array<string>").alias("antecedent"),
-            F.lit(None).cast("array<string>").alias("consequent"),
-            "n_baskets",
-            F.lit(None).cast("bigint").alias("antecedent_count"),
-            F.lit(None).cast("bigint").alias("consequent_count"),
-            F.col("basket_count").alias("joint_count"),
-        ),
-        allowMissingColumns=False,
-    )
     return rules.select(*g, "antecedent", "consequent", *COUNT_COLUMNS)
 
 
