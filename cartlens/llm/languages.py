@@ -152,7 +152,8 @@ def learn_languages(labelled: DataFrame, vocabulary: str, texts: int = LEARN_TEX
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), pa.array(some), pa.array(total[some])], ["lang", "piece", "times"])
 
     rows = labelled.select("text", "lang").filter("lang is not null and text is not null")
-    shares = {r.lang: texts / r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    shares = {r.lang: texts / r["count"] for r in different.groupBy("lang").count().collect()}
     if not shares:
         return [], np.zeros((0, 0))
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]

@@ -111,3 +111,10 @@ def test_languages_are_told_apart(spark, documents, tokenizer_dir):
     assert all(0 <= r.score <= 1 for r in found.values())
     none = languages.learn_languages(documents([]), vocabulary)
     assert {r.lang_pred for r in languages.predict_languages(documents(texts[:3]), *none, vocabulary).collect()} == {"und"}
+
+
+def test_copies_do_not_crowd_out_other_texts(spark, documents, tokenizer_dir):
+    texts = [f"lo{i} mari ta{i}" for i in range(12)]
+    vocabulary = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
+    learn = lambda rows: languages.learn_languages(documents(rows, ["aa"] * len(rows)), vocabulary, texts=20)[1]
+    assert learn(texts + texts[:1] * 400) == pytest.approx(learn(texts))
