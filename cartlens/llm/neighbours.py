@@ -3,15 +3,15 @@
 The tree is fitted on a bounded sample and sent to all tasks; every vector is then put into a
 leaf.  A query visits leaves best bin first: a priority queue holds the branches not taken yet,
 closest centre first.  How many leaves it visits is calibrated on the sample, by widening the
-visit until the wanted recall is reached.  Spark brings queries and leaves together in blocks
-of bounded size, and each block is scored exactly.
+visit until the wanted recall is reached; a query whose leaves hold too few rows goes on.
+Spark brings queries and leaves together in blocks of bounded size, and each block is scored
+exactly.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -91,6 +91,15 @@ class KMeansTree:
                 for far, child in zip(((self.centres[node] - target) ** 2).sum(axis=1), self.children[node]):
                     heapq.heappush(queue, (far, int(child)))
 
+    def visited(self, query: np.ndarray, held: np.ndarray, least: int) -> Iterator[int]:
+        """The calibrated number of leaves, and more until they hold ``least`` rows (``held``: rows by leaf)."""
+        rows = 0
+        for n, leaf in enumerate(self.search(query)):
+            if n >= self.visits and rows >= least:
+                break
+            rows += held[leaf]
+            yield leaf
+
     def calibrate(self, sample: np.ndarray, k: int, recall: float) -> None:
         """Widen the visit until the mean recall on the sample's own queries is reached."""
         leaf, share = self.assign(sample), np.zeros(self.leaves)
@@ -136,10 +145,13 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, recall: f
 
     def route(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            visits = [list(islice(shared.value.search(q), shared.value.visits)) for q in frame["v"]]
+            visits = [list(shared.value.visited(q, held, k + 1)) for q in frame["v"]]  # one may be the query itself
             yield frame.assign(leaves=visits)
 
     placed = materialize(vectors.select("vec_id", "v").mapInPandas(place, "vec_id long, v array<double>, leaf int"))
+    held = np.zeros(tree.leaves, np.int64)
+    for r in placed.groupBy("leaf").count().collect():  # as many as the tree has leaves at most
+        held[r.leaf] = r["count"]
     routed = materialize(vectors.filter("asks").select("vec_id", "v").mapInPandas(route, "vec_id long, v array<double>, leaves array<int>"))
     asked = routed.select("vec_id", "v", F.explode("leaves").alias("leaf"))
     # Leaves are as many as the sample allows, so their counts are a small table.  A leaf with many
