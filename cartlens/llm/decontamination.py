@@ -59,13 +59,13 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.withColumn("n", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
     short = sorted(r.n for r in items.filter(F.col("n") < WINDOW_WORDS).select("n").distinct().collect())  # nine values at most
 
-    # lower() also changes letters beyond ASCII, on both sides alike: it can add candidates only.
-    lowered = docs.select("doc_id", _words(F.lower("text")).alias("words"))
+    # Not lower(): what it makes of a capital sigma depends on the text around the word.
+    lowered = docs.select("doc_id", _words(F.translate("text", _UPPER, _LOWER)).alias("words"))
     lowered = lowered.withColumn("grams", _hashes(F.col("words"), GRAM_WORDS))
     prints = F.concat(_fingerprints(F.col("grams")), *(_hashes(F.col("words"), n) for n in short))
     marked = materialize(lowered.select("doc_id", F.size("words").cast("long").alias("n_words"), prints.alias("prints")))
 
-    test = items.select("n", F.transform("words", F.lower).alias("words")).withColumn("grams", _hashes(F.col("words"), GRAM_WORDS))
+    test = items.select("n", "words").withColumn("grams", _hashes(F.col("words"), GRAM_WORDS))
     own = _fingerprints(F.col("grams"))
     for n in short:
         own = F.when(F.col("n") == n, _hashes(F.col("words"), n)).otherwise(own)

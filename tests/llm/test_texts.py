@@ -82,6 +82,13 @@ def test_test_passages_are_found(spark, texts):
         assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (len(words), len(hit), sorted(ids), bool(hit))
 
 
+def test_passages_with_capital_sigma_are_found(spark):
+    passage = "Ο.Α.Σ. ΕΝΑ ΔΥΟ ΤΡΙΑ Ο.Α.Σ. ΠΕΝΤΕ ΕΞΙ Ο.Α.Σ."
+    docs = spark.createDataFrame([(1, f"before {passage} after")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    assert decontamination.find_contamination(docs, items).first()["items"] == ["7"]
+
+
 def test_tokens_equal_the_library(spark, documents, texts, tokenizer_dir):
     texts = texts + ["don't  stop\n\n now\r\n", "<|endoftext|>", "á 🙂🙂", "﻿x \x85 y", "1½ ²x"]
     model = byte_bpe.tokenizer_from_json(f"{tokenizer_dir}/byte_bpe_50k.json")
