@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cartlens.session import materialize
 
 DAMPING = 0.85
-ROUNDS = 20
 TOLERANCE = 1e-6
 
 
@@ -66,17 +65,17 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank (host, score) from ``seeds`` (host, start) over ``links``.
 
-    Stops when no score changes by more than a millionth, or after 20 rounds.
+    Goes on until no score changes by more than a millionth.  All changes of a round together
+    are at most 0.85 times those of the round before, so this always ends.
     """
     scores = materialize(seeds.select("host", (F.col("start") * (1 - DAMPING)).alias("score")))
-    for _ in range(ROUNDS):
+    while True:
         passed = links.join(scores, links.src == scores.host).select(F.col("dst").alias("host"), (F.col("score") * F.col("weight") * DAMPING).alias("score"))
         new = seeds.select("host", (F.col("start") * (1 - DAMPING)).alias("score")).union(passed).groupBy("host").agg(F.sum("score").alias("score"))
         new = materialize(new.join(scores.withColumnRenamed("score", "old"), "host", "left").fillna(0.0, ["old"]))
         scores = new.select("host", "score")
         if new.filter(F.abs(F.col("score") - F.col("old")) > TOLERANCE).isEmpty():
-            break
-    return scores
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

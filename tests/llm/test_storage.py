@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -75,6 +76,13 @@ def test_urls_follow_rules_then_links(spark):
     assert found[4].trust > 0 and found[5].distrust > 0
 
 
+def test_trust_reaches_hosts_many_links_away(spark):
+    seeds = spark.createDataFrame([("h0", 1.0)], "host string, start double")
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(24)], "src string, dst string, weight double")
+    scores = {r.host: r.score for r in url_filter.propagate(seeds, links).collect()}
+    assert scores == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(25)})
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
