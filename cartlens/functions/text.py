@@ -31,3 +31,19 @@ def strict_date(text: Column, pattern: str = "dd-MM-yyyy", shape: str = r"^\d{2}
     ``try_to_date`` rejects calendar errors such as ``31-02-2025``.
     """
     return F.when(text.rlike(shape), F.try_to_date(text, pattern))
+
+
+def whole_number(text: Column) -> Column:
+    """A whole number written in digits, with an optional minus, as bigint; null for anything else."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def wall_clock(text: Column, pattern: str) -> Column:
+    """A time written exactly as ``pattern``, as a timestamp without zone; null for anything else.
+
+    The text is read as if in UTC, which has no clock changes, so no hour is moved or refused,
+    whatever the session's time zone.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{pattern} xx"))
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -26,7 +26,9 @@ from cartlens.session import sized_for_broadcast
 
 BASKET_KEYS = ("member_number", "purchase_date")
 
-# Reasons a grocery line is set aside, checked in this order.
+# Reasons a grocery line is set aside, checked in this order; the first two are for text files.
+RULE_FIELD_COUNT = "field_count_wrong"
+RULE_MEMBER_BAD = "member_number_not_whole"
 RULE_MEMBER_MISSING = "member_number_missing"
 RULE_ITEM_MISSING = "item_description_missing"
 RULE_BAD_DATE = "purchase_date_invalid"
