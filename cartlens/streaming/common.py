@@ -34,23 +34,22 @@ def publish_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Newest published version number, or None when nothing is published yet."""
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """Newest published version number (older than ``before``), or None when there is none."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return None
-    best = None
+    versions = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                v = int(name.split("=", 1)[1])
-                best = v if best is None or v > best else best
-    return best
+            v = int(name.split("=", 1)[1])
+            if (before is None or v < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(v)
+    return max(versions, default=None)
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -61,24 +60,12 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType | None
     return reader.parquet(version_path(table_dir, v))
 
 
-def previous_version(spark: SparkSession, table_dir: str, batch_id: int, schema: T.StructType) -> DataFrame:
+def previous_version(spark: SparkSession, table_dir: str, batch_id: int, schema: T.StructType | str) -> DataFrame:
     """The newest version older than ``batch_id`` (empty when none), as a merge base."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    best = None
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                if done and v < batch_id and (best is None or v > best):
-                    best = v
-    if best is None:
+    v = latest_version(spark, table_dir, before=batch_id)
+    if v is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, best))
+    return spark.read.schema(schema).parquet(version_path(table_dir, v))
 
 
 def run_until_idle(queries: list[StreamingQuery]) -> None:

@@ -15,16 +15,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cartlens.functions.metrics import count_at_least
 from cartlens.operators import baskets as B
-from cartlens.operators import itemsets as I
 from cartlens.operators import rules as R
+from cartlens.session import materialize
 from cartlens.sources.tables import BASKET_LINES_SCHEMA
 from cartlens.streaming.common import (
+    latest_version,
+    previous_version,
     publish_version,
     read_feed,
     read_latest,
     run_until_idle,
     start_file_sink,
+    version_path,
 )
 
 # Lines may arrive up to two months after the purchase day; state for a basket or a
@@ -231,13 +235,9 @@ def read_baskets(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- incremental cross-selling refresh -------------------------------------------------------
 
 
-INCIDENCE_SCHEMA = T.StructType(
-    [
-        T.StructField("member_number", T.LongType()),
-        T.StructField("purchase_date", T.DateType()),
-        T.StructField("item", T.StringType()),
-    ]
-)
+HELD_SCHEMA = "member_number bigint, purchase_date date, item string, load_day date, batch bigint, purchase_month date"
+# Baskets holding both items, an item (right is null) or anything at all (both are null).
+COUNT_SCHEMA = "left string, right string, baskets bigint"
 
 
 def start_cross_sell_refresh(
@@ -248,31 +248,51 @@ def start_cross_sell_refresh(
     min_support=0.0015,
     min_zhang=0.2,
 ) -> list[StreamingQuery]:
-    """Refresh the cross-selling rule table after every load of grocery lines.
+    """Publish the cross-selling rules as they stand after every daily load of grocery lines.
 
-    Each micro-batch (one load file per batch by default) appends its new (basket, item)
-    pairs to an incidence table kept beside the rules, then mines the rules again over all
-    baskets so far and publishes them as a new version of ``out_dir/rules``; readers switch
-    to a version only once it is complete.  A replayed batch rewrites its own pairs and its
-    own version, so nothing is counted twice.
+    A load is a calendar day of ``loaded_at``.  What is kept between loads is which basket holds
+    which item, and how many baskets hold each item and each pair.  A batch reads only the baskets
+    that its lines touch, counts what is new in them and adds that to the stored counts, so its work
+    follows the size of the load and the number of item pairs, not the history.  A batch of several
+    days (after a stop, say) still gives each day its own rule table.
+
+    A replayed batch starts from the same stored counts and replaces its own output, so nothing is
+    counted twice.  ``loads`` is written last, and readers follow it, so they never see half a table.
     """
-    incidence_dir = f"{out_dir}/incidence"
-    rules_dir = f"{out_dir}/rules"
+    held_dir, counts_dir = f"{out_dir}/held", f"{out_dir}/counts"
     lines = read_feed(spark, feed_dir, BASKET_LINES_SCHEMA, max_files_per_trigger)
-    pairs = _valid_stream(lines).select(*B.BASKET_KEYS, F.col("item_description").alias("item"))
+    arrived = _valid_stream(lines).select(
+        *B.BASKET_KEYS, F.col("item_description").alias("item"), F.to_date("loaded_at").alias("load_day"), F.trunc("purchase_date", "month").alias("purchase_month")
+    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.select("member_number", "purchase_date", "item").write.mode("overwrite").parquet(
-            f"{incidence_dir}/batch={batch_id:012d}"
-        )
-        everything = session.read.schema(INCIDENCE_SCHEMA).parquet(f"{incidence_dir}/batch=*")
-        miner = I.ItemsetMiner(everything, B.BASKET_KEYS, min_support).run(2)
-        counted = R.keep_cross_sell(R.rule_counts(miner.itemsets(), miner.itemset_rows), min_zhang=min_zhang)
-        publish_version(R.rules_table(counted), rules_dir, batch_id)
+        own = f"{held_dir}/batch={batch_id}"
+        earlier = session.createDataFrame([], HELD_SCHEMA)
+        if latest_version(session, counts_dir, before=batch_id) is not None:
+            earlier = session.read.schema(HELD_SCHEMA).parquet(held_dir).where(F.col("batch") < batch_id)
+        basket = ["purchase_month", *B.BASKET_KEYS]
+        new = batch.groupBy(*basket, "item").agg(F.min("load_day").alias("load_day")).join(earlier, [*basket, "item"], "left_anti")
+        new.write.mode("overwrite").partitionBy("purchase_month").parquet(own)
+        new = session.read.schema(HELD_SCHEMA).option("basePath", held_dir).parquet(own)
+        before = earlier.join(new.select(basket).distinct(), basket, "left_semi").withColumn("load_day", F.lit(None).cast("date"))
+
+        added = materialize(added_counts(new.unionByName(before), basket))
+        days = [r[0] for r in added.select("load_day").distinct().orderBy("load_day").collect()]
+        if not days:
+            return
+        stored = previous_version(session, counts_dir, batch_id, COUNT_SCHEMA)
+        totals = stored.unionByName(added.drop("load_day")).groupBy("left", "right").agg(F.sum("baskets").alias("baskets"))
+        publish_version(totals, counts_dir, batch_id)
+
+        counted = daily_rule_counts(stored, added, days, min_support)
+        rules = R.rules_table(R.keep_cross_sell(counted, min_zhang=min_zhang), ["load_day"])
+        publish_version(rules, f"{out_dir}/rules", batch_id)
+        loads = session.createDataFrame([(d,) for d in days], "load_day date")
+        publish_version(loads.coalesce(1), f"{out_dir}/loads", batch_id)
 
     q = (
-        pairs.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/rules")
+        arrived.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/rules")
         .foreachBatch(refresh)
         .trigger(availableNow=True)
         .start()
@@ -280,8 +300,58 @@ def start_cross_sell_refresh(
     return [q]
 
 
-def read_cross_sell_rules(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/rules")
+def added_counts(held: DataFrame, basket: list[str]) -> DataFrame:
+    """Baskets by load day that newly hold an item, a pair of items or anything at all.
+
+    ``held`` has the items of all touched baskets, with the ``load_day`` on which each came, or null
+    if it was counted before.  A pair counts from the day on which its second item came.
+    """
+    items = F.array_sort(F.collect_list(F.struct("item", "load_day")))
+    baskets = held.groupBy(*basket).agg(items.alias("items"), F.min("load_day").alias("first"), F.bool_or(F.col("load_day").isNull()).alias("known"))
+    one = baskets.select("items", F.posexplode("items").alias("at", "a"))
+    later = one.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    nothing = F.lit(None).cast("string")
+    rows = (
+        baskets.where(~F.col("known")).select(F.col("first").alias("load_day"), nothing.alias("left"), nothing.alias("right"))
+        .unionByName(one.select("a.load_day", F.col("a.item").alias("left"), nothing.alias("right")))
+        .unionByName(later.select(F.greatest("a.load_day", "b.load_day").alias("load_day"), F.col("a.item").alias("left"), F.col("b.item").alias("right")))
+    )
+    return rows.where("load_day IS NOT NULL").groupBy("load_day", "left", "right").agg(F.count("*").alias("baskets"))
+
+
+def daily_rule_counts(stored: DataFrame, added: DataFrame, days: list, min_support) -> DataFrame:
+    """The four counts of every frequent pair, in both directions, at the end of each of ``days``.
+
+    Pairs too rare even by the end, measured against the baskets of the first day, are left out early.
+    """
+    steps = stored.select("left", "right", F.lit(None).cast("date").alias("load_day"), "baskets").unionByName(added)
+    # At most one step per day of the batch, and one for all days before.
+    grown = steps.groupBy("left", "right").agg(F.collect_list(F.struct("load_day", "baskets")).alias("steps"), F.sum("baskets").alias("last"))
+    so_far = lambda day: F.aggregate(
+        "steps", F.lit(0).cast("bigint"), lambda n, s: n + F.when(F.coalesce(s["load_day"] <= day, F.lit(True)), s["baskets"]).otherwise(0)
+    )
+    by_day = lambda df: df.withColumn("load_day", F.explode(F.lit(days))).withColumn("n", so_far(F.col("load_day"))).where("n > 0")
+    totals = by_day(grown.where("left IS NULL")).select("load_day", F.col("n").alias("n_baskets"))
+    fewest = totals.agg(F.min("n_baskets")).first()[0]
+    items = materialize(by_day(grown.where("left IS NOT NULL AND right IS NULL")).select("load_day", F.col("left").alias("item"), F.col("n").alias("item_baskets")))
+    pairs = by_day(grown.where(F.col("right").isNotNull() & count_at_least(F.col("last"), F.lit(fewest), min_support)))
+    pairs = pairs.join(F.broadcast(totals), "load_day").where(count_at_least(F.col("n"), F.col("n_baskets"), min_support))
+    for side in ("left", "right"):
+        pairs = pairs.join(items.withColumnsRenamed({"item": side, "item_baskets": f"{side}_baskets"}), ["load_day", side])
+    both = F.explode(F.array(*(
+        F.struct(F.array(a).alias("antecedent"), F.array(c).alias("consequent"), F.col(f"{a}_baskets").alias("antecedent_count"), F.col(f"{c}_baskets").alias("consequent_count"))
+        for a, c in (("left", "right"), ("right", "left"))
+    )))
+    return pairs.select("load_day", "n_baskets", F.col("n").alias("joint_count"), both.alias("r")).select("load_day", "n_baskets", "joint_count", "r.*")
+
+
+def read_cross_sell_rules(spark: SparkSession, out_dir: str, load_day=None) -> DataFrame:
+    """The rules as they stood after ``load_day``, or after the last load."""
+    loads = spark.read.schema("load_day date, version bigint").parquet(f"{out_dir}/loads")
+    wanted = loads if load_day is None else loads.where(F.col("load_day") == F.lit(load_day))
+    day, version = wanted.agg(F.max(F.struct("load_day", "version")).alias("last")).select("last.*").first()
+    rules = spark.read.parquet(version_path(f"{out_dir}/rules", version))
+    return rules.where(F.col("load_day") == F.lit(day)).drop("load_day")
 
 
 __all__ = [

@@ -13,13 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.operators import invoices as V
 from cartlens.sources.tables import INVOICE_LINES_SCHEMA
-from cartlens.streaming.common import (
-    previous_version,
-    publish_version,
-    read_feed,
-    read_latest,
-    start_file_sink,
-)
+from cartlens.streaming.common import latest_version, previous_version, publish_version, read_feed, read_latest
 
 # A day closes this long after it ends; lines received later are set aside.
 CLOSE_AFTER_DAYS = 3
@@ -29,57 +23,79 @@ def _cleaned_stream(spark, feed_dir, max_files_per_trigger) -> DataFrame:
     return V.clean_lines(read_feed(spark, feed_dir, INVOICE_LINES_SCHEMA, max_files_per_trigger))
 
 
+DAY_TOTALS_SCHEMA = "day date, sales decimal(38,4), line_count bigint"
+CLOSED_DAYS_SCHEMA = "day date, daily_sales double, line_count bigint"
+
+
 def start_daily_sales(
     spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
     """Daily sales that close three days after each day ends.
 
-    A line counts when it is received at most ``CLOSE_AFTER_DAYS`` x 24 hours after the end
-    of its invoice day (the day's close time); later lines go to ``late_lines`` and never
-    change a total.  Counted lines are aggregated per day with the close time as event
-    time: the watermark trails the newest close time by four days, which is never ahead
-    of the arrival clock, so a day is emitted to ``closed_days`` exactly once, after no
-    counted line can reach it any more.  ``running_totals`` publishes the totals of all
-    days, open ones included, after every batch.
+    A line counts when it is received at most ``CLOSE_AFTER_DAYS`` x 24 hours after the end of its
+    invoice day; later lines go to ``late_lines`` and never change a total.  The clock is the latest
+    ``received_at`` so far, as the feed comes in that order; invoice times, which may be mistyped,
+    don't move it.  Each batch adds its lines to the running totals and writes the days that its
+    clock has passed to ``closed_days``, each once.  A replayed batch starts from the same totals and
+    replaces its own output.
     """
-    lines = _cleaned_stream(spark, feed_dir, max_files_per_trigger).withColumn(
-        "day", F.to_date("invoice_ts")
-    ).withColumn("close_ts", (F.date_add("day", 1 + CLOSE_AFTER_DAYS)).cast("timestamp_ntz"))
-    on_time = lines.where(F.col("received_at") <= F.col("close_ts"))
-    late = lines.where(F.col("received_at") > F.col("close_ts"))
-
-    closed = (
-        on_time.withColumn("close_event", F.col("close_ts").cast("timestamp"))
-        .withWatermark("close_event", f"{CLOSE_AFTER_DAYS + 1} days")
-        .groupBy("day", "close_event")
-        .agg(F.sum("amount").alias("sales"), F.count("*").alias("line_count"))
-        .select("day", F.col("sales").cast("double").alias("daily_sales"), "line_count")
-    )
-    running = on_time.groupBy("day").agg(F.sum("amount").alias("sales"), F.count("*").alias("line_count"))
-    totals_dir = f"{out_dir}/running_totals"
+    lines = _cleaned_stream(spark, feed_dir, max_files_per_trigger)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(
-            batch.select("day", F.col("sales").cast("double").alias("daily_sales"), "line_count"), totals_dir, batch_id
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        dated = batch.withColumn("day", F.to_date("invoice_ts"))
+        in_time = F.col("received_at") <= _close_time()
+        publish_version(dated.where(~in_time), f"{out_dir}/late_lines", batch_id)
+        added = dated.where(in_time).groupBy("day").agg(F.sum("amount").alias("sales"), F.count("*").alias("line_count"))
+        earlier = previous_version(session, f"{out_dir}/running_totals", batch_id, DAY_TOTALS_SCHEMA)
+        totals = earlier.unionByName(added).groupBy("day").agg(
+            F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(38,4)").alias("sales"), F.sum("line_count").alias("line_count")
         )
-
-    running_q = (
-        running.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/running_totals")
-        .foreachBatch(publish)
+        publish_version(totals, f"{out_dir}/running_totals", batch_id)
+        clocks = previous_version(session, f"{out_dir}/clock", batch_id, "clock timestamp_ntz")
+        before = clocks.agg(F.max("clock")).first()[0]
+        clock = clocks.unionByName(batch.select(F.col("received_at").alias("clock"))).agg(F.max("clock").alias("clock"))
+        publish_version(clock, f"{out_dir}/clock", batch_id)
+        now = read_latest(session, f"{out_dir}/clock").first()[0]
+        _close(session, out_dir, batch_id, before, now)
+
+    query = (
+        lines.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/daily_sales")
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
     )
-    return [
-        start_file_sink(closed, f"{out_dir}/closed_days", f"{out_dir}/_checkpoints/closed_days"),
-        start_file_sink(late, f"{out_dir}/late_lines", f"{out_dir}/_checkpoints/late_lines"),
-        running_q,
-    ]
+    return [query]
+
+
+def _close_time() -> F.Column:
+    return F.date_add("day", 1 + CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+
+
+def _close(spark: SparkSession, out_dir: str, version: int, before, now) -> None:
+    """Write days that close from ``before`` until just before ``now``; null is no bound."""
+    totals = read_latest(spark, f"{out_dir}/running_totals")
+    if before is not None:
+        totals = totals.where(_close_time() >= F.lit(before))
+    if now is not None:
+        totals = totals.where(_close_time() < F.lit(now))
+    closed = totals.select("day", F.col("sales").cast("double").alias("daily_sales"), "line_count")
+    publish_version(closed, f"{out_dir}/closed_days", version)
+
+
+def close_open_days(spark: SparkSession, out_dir: str) -> None:
+    """Close the days that are still open once the feed has ended, with the lines counted so far.
+
+    Should the feed go on after all, its next batch takes them back.
+    """
+    last = latest_version(spark, f"{out_dir}/clock")
+    if last is not None:
+        _close(spark, out_dir, last + 1, read_latest(spark, f"{out_dir}/clock").first()[0], None)
 
 
 def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Totals per day with at least one counted line (closed days and days still open)."""
-    return read_latest(spark, f"{out_dir}/running_totals")
+    """Sales and lines of every closed day."""
+    return spark.read.schema(CLOSED_DAYS_SCHEMA).parquet(f"{out_dir}/closed_days/*")
 
 
 SUMMARY_SCHEMA = T.StructType(

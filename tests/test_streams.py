@@ -1,9 +1,15 @@
-"""Streams must not lose lines after a mistyped purchase date.  All rows are made up for the test."""
+"""Streams: late and mistyped dates, stops, and results after every load.  All rows are made up for the test."""
 
 import datetime
+import random
+from decimal import Decimal
 
-from cartlens.sources.tables import BASKET_LINES_SCHEMA
-from cartlens.streaming import grocery
+from pyspark.sql import functions as F
+
+from cartlens.operators import rules
+from cartlens.plans import grocery as plans
+from cartlens.sources.tables import BASKET_LINES_SCHEMA, INVOICE_LINES_SCHEMA
+from cartlens.streaming import grocery, invoices
 from cartlens.streaming.common import run_until_idle
 
 LINES = [
@@ -24,3 +30,51 @@ def test_a_future_date_closes_no_other_basket(spark, tmp_path):
     run_until_idle(grocery.start_basket_assembly(spark, feed, f"{tmp_path}/baskets", 1))
     found = sorted((r["member_number"], str(r["purchase_date"]), r["items"]) for r in grocery.read_baskets(spark, f"{tmp_path}/baskets").collect())
     assert found == [(1, "2024-01-02", ["tea"]), (1, "2099-01-01", ["tea"]), (2, "2024-01-02", ["jam", "tea"])]
+
+
+def test_days_close_by_arrival(spark, tmp_path):
+    """Days without prices, a future invoice date, a late line, a stop and the end of the feed."""
+    at = datetime.datetime.fromisoformat
+    line = lambda day, received, price, quantity=2: ("500", "1", "BAG", quantity, at(f"{day} 10:00"), price and Decimal(price), 1, "Norway", at(received))
+    feed, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+    loads = [
+        [line("2025-01-01", "2025-01-01 12:00", None), line("2099-01-01", "2025-01-01 13:00", "1")],
+        [line("2025-01-02", "2025-01-05 00:00", "1.5"), line("2025-01-02", "2025-01-06 00:00", "1.5"), line("2025-01-01", "2025-01-06 00:00", "9")],
+        [line("2025-01-02", "2025-01-06 00:01", "7"), line("2025-01-06", "2025-01-06 00:01", "3"), line("2025-01-06", "2025-01-06 00:01", "3", -1)],
+    ]
+    closed = lambda: sorted((str(r.day), r.daily_sales, r.line_count) for r in invoices.read_daily_sales(spark, out).collect())
+    expected = [[], [("2025-01-01", 0.0, 1)], [("2025-01-01", 0.0, 1), ("2025-01-02", 6.0, 2)]]
+    for lines, days in zip(loads, expected):
+        spark.createDataFrame(lines, INVOICE_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        run_until_idle(invoices.start_daily_sales(spark, feed, out, 1))
+        assert closed() == days
+        invoices.close_open_days(spark, out)
+    assert closed() == [*expected[-1], ("2025-01-06", 6.0, 1), ("2099-01-01", 2.0, 1)]
+    late = spark.read.parquet(f"{out}/late_lines/*").collect()
+    assert sorted(str(r.unit_price) for r in late) == ["7.0000", "9.0000"]
+
+
+def test_rules_after_every_load(spark, tmp_path):
+    """Rules equal a new run over all lines so far, with late lines, copies and several days a batch."""
+    pick = random.Random(4)
+    start = datetime.datetime(2024, 1, 30)
+    lines, line_id = [], 0
+    for day in range(12):
+        for _ in range(60):
+            line_id += 1
+            bought = start + datetime.timedelta(days=max(day - pick.choice((0, 0, 0, 1, 9)), 0))
+            item = pick.choice("aaabbcdefgh")
+            lines.append((line_id, pick.randrange(12), bought.strftime("%d-%m-%Y"), item, start + datetime.timedelta(days=day, hours=3)))
+        lines.append(lines[pick.randrange(len(lines))])
+    table = spark.createDataFrame(lines, BASKET_LINES_SCHEMA)
+    feed, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+    days = [start.date() + datetime.timedelta(days=d) for d in range(12)]
+    for first, last in ((0, 0), (1, 5), (6, 11)):
+        table.where(F.to_date("loaded_at").between(days[first], days[last])).coalesce(1).write.mode("append").parquet(feed)
+        run_until_idle(grocery.start_cross_sell_refresh(spark, feed, out))
+    rows = lambda df: {(*r.antecedent, *r.consequent, *(round(x, 9) for x in r[2:])) for r in df.collect()}
+    for day in (days[0], days[3], days[8], days[11]):
+        so_far = plans.GroceryBaskets(table.where(F.to_date("loaded_at") <= F.lit(day)))
+        expected = rows(rules.rules_table(plans.cross_sell_counts(so_far)))
+        assert rows(grocery.read_cross_sell_rules(spark, out, day)) == expected and expected
+    assert rows(grocery.read_cross_sell_rules(spark, out)) == expected
