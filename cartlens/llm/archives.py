@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -24,6 +26,8 @@ from cartlens.session import materialize
 REVISIT_BYTES = 1000
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _ID = "<urn:arc-record:{}:{}>"
+# The fields of a header line where no version block names them.
+ARC_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 
 
 class ArcRecord(NamedTuple):
@@ -40,12 +44,13 @@ class ArcRecord(NamedTuple):
 def read_arc(content: bytes) -> Iterator[ArcRecord]:
     """The records of an ARC file of version 1 or 2, without its version block.
 
-    A file may be compressed.  It ends at a header line that has no valid length, since what
-    follows can't be told apart; an empty file has no records.
+    A file may be compressed; if its end is missing or damaged, it is read up to there.  It ends at
+    a header line that has no valid length, since what follows can't be told apart; an empty file has
+    no records.  Without a version block that names fields, those of version 1 are meant.
     """
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    names, at = [], 0
+        content = _unzipped(content)
+    names, at, started = ARC_FIELDS, 0, False
     while at < len(content):
         end = content.find(b"\n", at)
         line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip("\r")
@@ -53,19 +58,34 @@ def read_arc(content: bytes) -> Iterator[ArcRecord]:
         if not line:
             continue
         values = line.split(" ")
-        if not values[-1].isdigit():
+        if not re.fullmatch(r"[0-9]{1,18}", values[-1]):
             return
         size = int(values[-1])
         body, at = content[at : at + size], at + size
+        first, started = not started, True
         if line.startswith("filedesc:"):
-            # Its second line gives the version, its third the names of the fields.
-            names = body.decode("utf-8", "replace").split("\n")[1].strip().split(" ")
-            continue
+            # A version block: its first line gives the version, its second the names of the fields.
+            named = body.decode("utf-8", "replace").partition("\n")[2].partition("\n")[0].strip().split(" ")
+            if named[0] == "URL":
+                names = named
+            if first or named[0] == "URL":
+                continue
         # Only the first field, the URL, may hold spaces.
         rest = values[len(values) - len(names) + 1 :]
         yield ArcRecord(dict(zip(names, [" ".join(values[: len(values) - len(rest)]), *rest])), body)
 
 
+def _unzipped(content: bytes) -> bytes:
+    parts = []
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as file:
+        try:
+            while part := file.read1(1 << 20):
+                parts.append(part)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            pass  # the rest can't be read
+    return b"".join(parts)
+
+
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []

@@ -12,7 +12,6 @@ import base64
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +61,8 @@ def tokenizer_from_json(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
 
-# Encoded chunks that a Python worker remembers from batch to batch (some 100 MB at most).
+
+# Encoded chunks that a task remembers from batch to batch (some 100 MB at most).
 SEEN_CHUNKS = 400_000
 
 
@@ -128,32 +128,31 @@ class ByteBpe:
         return (chars - np.repeat(leads[at[splits[:-1]]], np.diff(splits))).astype(np.int32)
 
 
-@lru_cache(maxsize=4)
-def _loaded(model: str) -> ByteBpe:
-    return ByteBpe(model)
-
-
-def encode_texts(docs: DataFrame, model: str, text: str = "text", offsets: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, text: str = "text", offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (array<int>) to ``docs``: the ids of each whole ``text``.
 
     ``model`` is the tokenizer as JSON.  With ``offsets``, ``token_chars`` gives the character
-    at which each token begins.  A null or empty text has an empty list.  Other columns are
-    kept; a column named like a new one is replaced.
+    at which each token begins.  With ``decoded``, the ids are decoded again at once, as by
+    ``decode_ids`` but without a second Python process for each task.  A null or empty text has an
+    empty list.  Other columns are kept; a column named like a new one is replaced.
     """
     new = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
     new += [T.StructField("token_chars", T.ArrayType(T.IntegerType()))] * offsets
+    new += [T.StructField("decoded", T.BinaryType())] * decoded
     names = {f.name for f in new}
     kept = docs.select([docs[f"`{c}`"] for c in docs.columns if c not in names])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value)
+        bpe = ByteBpe(shared.value)  # goes with the task: Spark keeps its Python workers for other work
         for batch in text_slices(batches, text):
             ids, splits = bpe.encode(batch.column(text))
             at = pa.array(splits, pa.int32())
             lists = [pa.ListArray.from_arrays(at, pa.array(ids, pa.int32()))]
             if offsets:
                 lists.append(pa.ListArray.from_arrays(at, pa.array(bpe.char_starts(ids, splits))))
+            if decoded:
+                lists.append(bpe.decode(pa.array(ids, pa.int32()), splits))
             yield pa.RecordBatch.from_arrays([*batch.columns, *lists], [*batch.schema.names, *(f.name for f in new)])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *new]))
@@ -169,7 +168,7 @@ def decode_ids(encoded: DataFrame, model: str, ids: str = "token_ids") -> DataFr
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value)
+        bpe = ByteBpe(shared.value)  # goes with the task: Spark keeps its Python workers for other work
         for batch in batches:
             for first in range(0, batch.num_rows, 2000):
                 part = batch.slice(first, 2000)
@@ -191,8 +190,7 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model = tokenizer_from_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, model).drop("text")
-    return decode_ids(encoded, model).select(
+    return encode_texts(docs, model, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

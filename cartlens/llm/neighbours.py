@@ -119,7 +119,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, recall: f
 
     Returns query_id, rank (from 1), vec_id and score (in double precision); equal scores go to
     the smaller id.  Vectors that are null, empty, zero or hold null or non-finite components
-    take no part, nor do rows without an id or of another length than the most frequent one.
+    take no part, nor do rows without an id.  A shorter vector counts as if zeros followed.
     ``key`` is expected to be unique.  The tree is fitted on at most 20,000 rows; all rows are
     searched.  Other columns play no part.
     """
@@ -128,12 +128,11 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, recall: f
     good = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     vectors = rows.filter(F.col(key).isNotNull() & good).select(F.col(key).cast("long").alias("vec_id"), values.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    lengths = vectors.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
-    bounds = lengths.orderBy(F.desc("n"), F.desc("size")).first()
+    bounds = vectors.agg(F.max(F.size("v")).alias("size"), F.max(norm).alias("longest")).first()
     result = "query_id long, rank int, vec_id long, score double"
-    if bounds is None:
+    if bounds["size"] is None:
         return spark.createDataFrame([], result)
-    vectors = vectors.filter(F.size("v") == bounds["size"])
+    vectors = vectors.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(bounds["size"]) - F.size("v"))))
     sample = np.array([r.v for r in vectors.orderBy(F.xxhash64("vec_id")).select("v").limit(SAMPLE_ROWS).collect()])
     tree = KMeansTree(sample, bounds.longest)
     tree.calibrate(sample, k, recall)

@@ -68,11 +68,11 @@ def assign_shards(rows: DataFrame, keys: list[str], size: Column, limit: int = S
     named = directory.withColumn("shard", F.when(F.col("bits") == 0, "").otherwise(F.lpad(F.bin("prefix"), F.col("bits"), F.lit("0"))))
     # Each row looks itself up once per depth in use; exactly one of these lookups has a match.
     depth = F.explode(F.array(*(F.lit(d) for d in depths or [0])))
-    kept = [F.col(f"`{c}`") for c in rows.columns if c not in new]
-    lookups = rows.select(*kept, F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), depth.alias("_bits"))
-    lookups = lookups.withColumn("_prefix", _prefix(hashed, F.col("_bits")))
-    matched = lookups.join(named, (lookups["_bits"] == named.bits) & (lookups["_prefix"] == named.prefix))
-    return matched.select(*kept, *new)
+    # Packing the row keeps its columns apart from those needed here, whatever they are called.
+    row = F.struct(*(F.col(f"`{c}`") for c in rows.columns if c not in new)).alias("row")
+    lookups = rows.select(row, F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), hashed.alias("hash"), depth.alias("bits"))
+    lookups = lookups.select("row", "n_bytes", "bits", _prefix(F.col("hash"), F.col("bits")).alias("prefix"))
+    return lookups.join(named, ["bits", "prefix"]).select("row.*", *new)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

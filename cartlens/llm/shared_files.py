@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -33,4 +34,4 @@ def open_file(uri: str) -> pa.NativeFile:
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" not in uri:
         uri = "file://" + uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))  # Spark has its own names for this store

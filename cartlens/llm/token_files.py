@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.arrow_text import text_slices
-from cartlens.llm.byte_bpe import _loaded, tokenizer_from_json
+from cartlens.llm.byte_bpe import ByteBpe, tokenizer_from_json
 from cartlens.llm.shared_files import new_file, open_file
 from cartlens.session import new_output_folder
 
@@ -69,7 +69,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value)
+        bpe = ByteBpe(shared.value)
         kind = np.uint16 if max(len(bpe.token_bytes), end_id + 1) <= 1 << 16 else np.uint32
         slices = text_slices(batches, "text")
         if (first := next((b for b in slices if b.num_rows), None)) is None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -64,7 +65,6 @@ def whiten(rows: DataFrame, vector: str, components: int | None = None) -> White
     sums = [r["sum(col)"] for r in placed.select(F.posexplode("v")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()]
     tasks = {r.task: r.n for r in placed.groupBy(F.shiftright("place", 33).alias("task")).agg(F.count("*").alias("n")).collect()}
     n = sum(tasks.values())
-    result = T.StructType([*placed.schema["row"].dataType.fields, T.StructField("whitened", T.ArrayType(T.DoubleType()))])
     if not sums:
         same = placed.select("row.*", F.array().cast("array<double>").alias("whitened"))
         return Whitening(same, n, sums, np.zeros(0), 0.0, np.zeros((0, 0)), 0.0)
@@ -79,21 +79,29 @@ def whiten(rows: DataFrame, vector: str, components: int | None = None) -> White
     means = F.lit([s / n for s in sums])
     centred = F.zip_with(F.col("v").cast("array<double>"), means, lambda x, mean: F.coalesce(x, F.lit(0.0)) - mean)
     blocks = _blocks(indexed.select("index", array_to_vector(centred).alias("vector")), n, len(sums))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)  # used four times; lost blocks are made again
+    try:
+        return _whiten_blocks(blocks, indexed, n, sums, components)
+    finally:
+        blocks._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
+
+def _whiten_blocks(blocks: BlockMatrix, indexed: DataFrame, n: int, sums: list, components: int | None) -> Whitening:
     variances, directions = np.linalg.eigh(_covariance(blocks, n))
     variances, directions = variances[::-1], directions[:, ::-1]
     total = float(variances.sum())
     varying = int((variances > variances[0] * len(sums) * np.finfo(float).eps).sum()) if variances[0] > 0 else 0
     kept = min(varying, components or varying)
     if not kept:
-        same = placed.select("row.*", F.array().cast("array<double>").alias("whitened"))
+        same = indexed.select("row.*", F.array().cast("array<double>").alias("whitened"))
         return Whitening(same, n, sums, variances[:0], total, directions[:, :0], 0.0)
 
-    projected = _times(blocks, _spread(spark, directions[:, :kept] / np.sqrt(variances[:kept])))
+    projected = _times(blocks, _spread(indexed.sparkSession, directions[:, :kept] / np.sqrt(variances[:kept])))
     error = float(np.abs(_covariance(projected, n) - np.eye(kept)).max())
     found = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model).toDF("index", "vector")
-    whitened = indexed.select("index", "row").join(found, "index").select("row.*", vector_to_array("vector").alias("whitened"))
-    return Whitening(spark.createDataFrame([], result).unionByName(whitened), n, sums, variances[:kept], total, directions[:, :kept], error)
+    found = materialize(found.select("index", vector_to_array("vector").alias("whitened")))
+    whitened = indexed.select("index", "row").join(found, "index").select("row.*", "whitened")
+    return Whitening(whitened, n, sums, variances[:kept], total, directions[:, :kept], error)
 
 
 def _blocks(rows: DataFrame, n: int, width: int) -> BlockMatrix:

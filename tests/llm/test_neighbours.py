@@ -17,7 +17,7 @@ def test_every_query_gets_all_its_neighbours(spark):
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(len(vectors)), 20)
 
 
-def test_one_longer_vector_leaves_the_others_in(spark):
+def test_vectors_of_other_lengths_take_part(spark):
     rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [9.0, 9.0, 9.0])]
     found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") > 2, k=2).collect()
-    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {(3, 1, 4), (3, 2, 2), (4, 1, 3), (4, 2, 2)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {(3, 1, 5), (3, 2, 4), (4, 1, 5), (4, 2, 3), (5, 1, 4), (5, 2, 3)}

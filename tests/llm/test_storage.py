@@ -1,5 +1,6 @@
 """Shards, token files, archives, URL rules and neighbours, on small rows made up for these tests."""
 
+import gzip
 import zlib
 
 import numpy as np
@@ -60,6 +61,28 @@ def test_archives_become_warc_records(spark, tmp_path):
     assert (found[1, 1].record_type, found[1, 1].payload_bytes) == ("response", 0)
 
 
+def test_malformed_archives_are_read_as_far_as_possible(spark, tmp_path):
+    record = lambda url, body: f"{url} 192.0.2.1 20240229120000 text/html {len(body)}\n{body}\n".encode()
+    block = "1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    urls = lambda content: [r.fields["URL"] for r in archives.read_arc(content)]
+    a, b = record("http://a.example/", "one"), record("filedesc:x", "page\nof its own")
+    assert urls(record("filedesc://t.arc", "1 0 Test") + a + b) == ["http://a.example/", "filedesc:x"]
+    assert urls(record("filedesc://t.arc", block) + a + record("filedesc://u.arc", block) + a) == ["http://a.example/"] * 2
+    assert urls(a + "http://b.example/ 192.0.2.1 20240229120000 text/html 5²\n12345".encode() + a) == ["http://a.example/"]
+    zipped = gzip.compress(a) + gzip.compress(a * 2)
+    assert urls(zipped) == ["http://a.example/"] * 3
+    assert urls(zipped[:-12])[0] == "http://a.example/" and urls(zipped + b"\x1f\x8bx") == ["http://a.example/"] * 3
+    empty = archives.convert_archives(spark.createDataFrame([], "archive long, content binary"), f"file://{tmp_path}/warc")
+    assert archives.read_records(empty).count() == 0
+
+
+def test_shards_beside_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, 5, "a", "b", "c", "d") for i in range(300)], "id long, size long, bits string, prefix string, _bits string, row string")
+    found = shards.assign_shards(rows, ["id"], F.col("size"), 200)
+    assert found.columns == [*rows.columns, "n_bytes", "shard", "shard_bytes", "shard_rows"]
+    assert {(r.bits, r.prefix, r._bits, r.row) for r in found.collect()} == {("a", "b", "c", "d")} and found.count() == 300
+
+
 def test_urls_follow_rules_then_links(spark):
     link = '<a class="k" href="https://{}/p">'.format
     pages = [

@@ -96,6 +96,8 @@ def test_tokens_equal_the_library(spark, documents, texts, tokenizer_dir):
     plain = Tokenizer.from_str(model)
     plain.encode_special_tokens = True
     rows = byte_bpe.decode_ids(byte_bpe.encode_texts(documents(texts), model, offsets=True), model).collect()
+    at_once = byte_bpe.encode_texts(documents(texts), model, decoded=True).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(at_once) == sorted((r.doc_id, r.token_ids, r.decoded) for r in rows)
     for row in rows:
         text = texts[row.doc_id] or ""
         want = plain.encode(text, add_special_tokens=False)
