@@ -149,3 +149,18 @@ def direction(n: Column, a: Column, c: Column, j: Column) -> Column:
     """'positive', 'independent' or 'negative' by the sign of ``j*n - a*c``."""
     s = association_strength(n, a, c, j)
     return F.when(s > 0, "positive").when(s == 0, "independent").otherwise("negative")
+
+
+def lift_order(a: Column, c: Column, j: Column) -> Column:
+    """A number that orders rules over the same baskets exactly as their lifts do.
+
+    ``j / (a*c)`` to 29 digits, which tells any two such ratios apart while ``a*c`` is below 10^14.
+    """
+    return _exact(j) * _lit_int(10**29) / (_exact(a) * _exact(c))
+
+
+def chi_square(n: Column, a: Column, c: Column, j: Column) -> Column:
+    """Pearson's statistic of two items' independence; null when either is in every basket or in none."""
+    strength = association_strength(n, a, c, j).cast("double")
+    nd, ad, cd = (x.cast("double") for x in (n, a, c))
+    return nd * strength * strength / F.nullif(ad * cd * (nd - ad) * (nd - cd), F.lit(0.0))

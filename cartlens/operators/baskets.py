@@ -70,9 +70,7 @@ def assemble_baskets(valid_lines: DataFrame, keys=BASKET_KEYS) -> DataFrame:
 
     Returns ``*keys, items, item_count, distinct_item_count``.
     """
-    entries = F.array_sort(
-        F.array_distinct(F.collect_list(F.struct("line_id", F.col("item_description").alias("item"))))
-    )
+    entries = F.array_sort(F.collect_set(F.struct("line_id", F.col("item_description").alias("item"))))
     return (
         valid_lines.groupBy(*keys)
         .agg(entries.alias("entries"))
@@ -105,7 +103,7 @@ def flatten_baskets(baskets: DataFrame, keys=BASKET_KEYS) -> DataFrame:
 def item_totals(baskets: DataFrame, incidence: DataFrame) -> DataFrame:
     """One row: item occurrences (lines), distinct item names and number of baskets."""
     lines = baskets.agg(
-        F.sum("item_count").cast("bigint").alias("occurrence_count"),
+        F.coalesce(F.sum("item_count"), F.lit(0)).cast("bigint").alias("occurrence_count"),
         F.count("*").alias("basket_count"),
     )
     names = incidence.select("item").distinct().agg(F.count("*").alias("distinct_item_count"))

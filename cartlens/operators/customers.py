@@ -19,7 +19,7 @@ distinct orders.  A churn rate of 0 makes customer value undefined (null), not i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.ranking import ordered_positions
@@ -209,3 +209,32 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         score("_wf").alias("f_score"),
         score("_wm").alias("m_score"),
     ).withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+
+
+def cohort_value(cleaned: DataFrame) -> DataFrame:
+    """What customers won in the same month bring in, month by month, up to the latest month of all.
+
+    ``cohort`` is the month of a customer's first purchase.  Months without purchases have a row too.
+    ``value_per_customer`` is the cohort's revenue so far over all of its customers.
+    """
+    month = F.trunc("invoice_ts", "month")
+    spent = cleaned.where("customer_id IS NOT NULL").groupBy("customer_id", month.alias("month")).agg(F.sum("amount").alias("amount"))
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort")
+    monthly = spent.select("month", "amount", first).groupBy("cohort", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("amount").alias("amount")
+    )
+    # Small from here on: a row for each pair of months.
+    months = F.explode(F.expr("sequence(cohort, last, interval 1 month)")).alias("month")
+    last = monthly.agg(F.max("month").alias("last"))
+    grid = monthly.select("cohort").distinct().crossJoin(F.broadcast(last)).select("cohort", months)
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    customers = F.first("active_customers").over(so_far)
+    revenue = F.coalesce("amount", F.lit(0)).cast("decimal(38,4)")
+    return grid.join(monthly, ["cohort", "month"], "left").select(
+        "cohort",
+        F.months_between("month", "cohort").cast("int").alias("month_number"),
+        customers.alias("customers"),
+        F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        revenue.cast("double").alias("revenue"),
+        (F.sum(revenue).over(so_far).cast("double") / customers).alias("value_per_customer"),
+    )

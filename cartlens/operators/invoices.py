@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.operators.ranking import ordered_positions
+
 INVOICE_COLUMNS = (
     "invoice_no",
     "stock_code",
@@ -83,6 +85,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 PROFILE_COLUMNS = ("quantity", "unit_price", "customer_id")
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def staged_values(lines: DataFrame, home_country: str, cols=PROFILE_COLUMNS) -> DataFrame:
@@ -105,29 +108,49 @@ def staged_values(lines: DataFrame, home_country: str, cols=PROFILE_COLUMNS) ->
     return exploded.unpivot(["stage"], list(cols), "column_name", "value")
 
 
+def exact_quantiles(values: DataFrame, groups: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` in each group, interpolated linearly at ``(n - 1) q``.
+
+    Equal values are counted first, and running counts over the sorted values tell which of them
+    stand at the wanted places.  No task holds all values of a group, however many differ; the
+    groups themselves should be few.
+    """
+    counts = values.where("value IS NOT NULL").groupBy(*groups, "value").agg(F.count("*").alias("n"))
+    order = [F.col(c) for c in (*groups, "value")]
+    placed = ordered_positions(counts, order, position_col="_row", running_sum_of="n", running_sum_col="upto")
+    sizes = placed.groupBy(*groups).agg(F.min(F.col("upto") - F.col("n")).alias("before"), F.sum("n").alias("size"))
+    in_group = placed.join(F.broadcast(sizes), groups).withColumn("last", F.col("upto") - F.col("before") - 1)
+    found, out = [], []
+    for name, q in quantiles.items():
+        at = (F.col("size") - 1) * F.lit(q)
+        for end, place in (("low", F.floor(at)), ("high", F.ceil(at))):
+            here = (place <= F.col("last")) & (place > F.col("last") - F.col("n"))
+            found.append(F.max(F.when(here, F.col("value"))).alias(f"{name}_{end}"))
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        out.append((low + (high - low) * (at - F.floor(at))).alias(name))
+    return in_group.groupBy(*groups, "size").agg(*found).select(*groups, *out)
+
+
 def numeric_profile(lines: DataFrame, home_country: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per stage and numeric column.
 
-    ``exact`` quartiles interpolate linearly at ``(n - 1) q`` (``percentile``); otherwise
-    ``percentile_approx`` with ``accuracy`` returns stored values within ``1/accuracy`` of
-    the exact rank.  Nulls are ignored.  Every (stage, column) pair gets a row.
+    ``exact`` quartiles interpolate linearly at ``(n - 1) q``; otherwise ``percentile_approx``
+    with ``accuracy`` returns stored values within ``1/accuracy`` of the exact rank.  Nulls are
+    ignored.  Every (stage, column) pair gets a row.
     """
     values = staged_values(lines, home_country)
-    if exact:
-        quart = [F.percentile("value", q) for q in (0.25, 0.5, 0.75)]
-    else:
-        approx = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-        quart = [approx[i] for i in range(3)]
+    approx = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
+    quartiles = [] if exact else [approx[i].alias(name) for i, name in enumerate(QUARTILES)]
     stats = values.groupBy("stage", "column_name").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quart[0].alias("p25"),
-        quart[1].alias("p50"),
-        quart[2].alias("p75"),
         F.max("value").alias("max"),
+        *quartiles,
     )
+    if exact:
+        stats = stats.join(exact_quantiles(values, ["stage", "column_name"], QUARTILES), ["stage", "column_name"], "left")
     names = lambda values: F.explode(F.array(*map(F.lit, values)))
     every = lines.sparkSession.range(1).select(names(["raw", "cleaned", "segment"]).alias("stage"))
     every = every.select("stage", names(PROFILE_COLUMNS).alias("column_name"))

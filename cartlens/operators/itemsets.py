@@ -12,10 +12,10 @@ How it runs
    (L1) are materialized; their exact row count decides whether they are broadcast.
 2. Each basket is reduced to its frequent items, as a sorted array (one shuffle on the
    basket key).  Large baskets are never truncated.
-3. Level k enumerates, inside each basket, item lists in ascending order whose every prefix
-   is frequent (a broadcast semi-join against the previous level prunes as it goes), then
-   counts them with partial aggregation.  Only the counted k-sets are shuffled, never the
-   baskets again.  Levels stop at ``max_len`` or when a level is empty.
+3. Level k extends what level k-1 matched: each frequent (k-1)-set in a basket, kept with the
+   basket's later items, takes one more of them.  The extended sets are counted with partial
+   aggregation, so only counts are shuffled, never the baskets again.  A broadcast semi-join
+   with the new level then prunes the matches.  Levels stop at ``max_len`` or when one is empty.
 4. Each level is checkpointed to the session's checkpoint folder, so a lost executor
    resumes from the last level instead of the raw feed.
 
@@ -49,7 +49,10 @@ def basket_counts(incidence: DataFrame, basket_cols, group_cols=()) -> DataFrame
 class ItemsetMiner:
     """Level-wise miner over one incidence table; keeps each level for rule generation."""
 
-    def __init__(self, incidence: DataFrame, basket_cols, min_support, group_cols=(), item_col: str = "item"):
+    def __init__(
+        self, incidence: DataFrame, basket_cols, min_support, group_cols=(), item_col: str = "item", n_baskets: int | None = None
+    ):
+        """``n_baskets`` counts baskets that the incidence lacks too, such as those without any listed item."""
         self.group_cols = list(group_cols)
         self.basket_cols = list(basket_cols)
         for g in self.group_cols:
@@ -63,9 +66,9 @@ class ItemsetMiner:
         )
         self.levels: dict[int, DataFrame] = {}
         self.level_rows: dict[int, int] = {}
-        self._n = None
+        self._n = n_baskets
         self._n_rows = 0
-        self._baskets = None
+        self._matches = None
 
     # -- level 1 -----------------------------------------------------------------------
     def n_baskets(self):
@@ -98,47 +101,46 @@ class ItemsetMiner:
         )
         return self._frequent(counts)
 
-    # -- baskets reduced to their frequent items -------------------------------------
-    def _frequent_baskets(self, keep: bool) -> DataFrame:
-        if self._baskets is None:
-            l1 = self.levels[1].select(*self.group_cols, F.col("i1").alias("item"))
-            reduced = (
-                self.incidence.join(
-                    sized_for_broadcast(l1, self.level_rows[1]), [*self.group_cols, "item"], "left_semi"
-                )
-                .groupBy(*self.basket_cols)
-                .agg(F.array_sort(F.collect_list("item")).alias("items"))
-                .where(F.size("items") >= 2)
-                .select(*self.group_cols, "items")
-            )
-            self._baskets = materialize(reduced) if keep else reduced
-        return self._baskets
-
     # -- level k >= 2 ------------------------------------------------------------------
-    def _enumerate(self, k: int, baskets: DataFrame) -> DataFrame:
+    def _frequent_baskets(self) -> DataFrame:
+        """Baskets of two or more frequent items, sorted, as ``rest``."""
         g = self.group_cols
-        rows = baskets.select(*g, "items", F.posexplode("items").alias("p1", "i1"))
-        for j in range(2, k + 1):
-            prev = _item_cols(j - 1)
-            rows = rows.select(
-                *g,
-                "items",
-                *prev,
-                F.col(f"p{j - 1}"),
-                F.posexplode(F.slice("items", F.col(f"p{j - 1}") + 2, F.size("items"))).alias("r", f"i{j}"),
-            ).select(*g, "items", *prev, f"i{j}", (F.col(f"p{j - 1}") + 1 + F.col("r")).alias(f"p{j}"))
-            if 2 <= j < k:
-                prefix = self.levels[j].select(*g, *_item_cols(j))
-                rows = rows.join(sized_for_broadcast(prefix, self.level_rows[j]), [*g, *_item_cols(j)], "left_semi")
+        l1 = self.levels[1].select(*g, F.col("i1").alias("item"))
+        baskets = (
+            self.incidence.join(sized_for_broadcast(l1, self.level_rows[1]), [*g, "item"], "left_semi")
+            .groupBy(*self.basket_cols)
+            .agg(F.array_sort(F.collect_list("item")).alias("items"))
+            .where(F.size("items") >= 2)
+        )
+        return baskets.select(*g, F.col("items").alias("rest"))
+
+    def _extended(self, matches: DataFrame, k: int) -> DataFrame:
+        """``matches`` of k-1 items, each with one more item of its ``rest``."""
+        held = [*self.group_cols, *_item_cols(k - 1)]
+        return matches.select(*held, "rest", F.posexplode("rest").alias("at", f"i{k}")).select(
+            *held, f"i{k}", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+        )
+
+    def _frequent_only(self, matches: DataFrame, k: int, first: int = 1) -> DataFrame:
+        """Matches whose k items from ``i<first>`` on are a frequent set."""
+        known = self.levels[k].select(*self.group_cols, *(F.col(f"i{x}").alias(f"i{x + first - 1}") for x in range(1, k + 1)))
+        return matches.join(sized_for_broadcast(known, self.level_rows[k]), known.columns, "left_semi")
+
+    def _level(self, k: int, last: bool) -> DataFrame:
+        """Count the sets of k items, from the matches of level k-1."""
+        if k == 2:
+            self._matches = self._frequent_baskets()
+        else:
+            self._matches = self._frequent_only(self._matches, k - 1).where(F.size("rest") > 0)
+        if not last:
+            self._matches = materialize(self._matches)
+        if k == 2:
+            self._matches = self._extended(self._matches, 1)
+        self._matches = self._extended(self._matches, k)
         if k >= 3:
-            # The suffix (i2..ik) must be frequent as well: a cheap extra Apriori prune.
-            suffix = self.levels[k - 1].select(
-                *g, *[F.col(f"i{x}").alias(f"i{x + 1}") for x in range(1, k)]
-            )
-            rows = rows.join(
-                sized_for_broadcast(suffix, self.level_rows[k - 1]), [*g, *_item_cols(k)[1:]], "left_semi"
-            )
-        return rows.groupBy(*g, *_item_cols(k)).agg(F.count("*").alias("basket_count"))
+            # The set without its first item must be frequent as well: a cheap extra prune.
+            self._matches = self._frequent_only(self._matches, k - 1, first=2)
+        return self._frequent(self._matches.groupBy(*self.group_cols, *_item_cols(k)).agg(F.count("*").alias("basket_count")))
 
     def run(self, max_len: int | None = None) -> "ItemsetMiner":
         if max_len is not None and max_len < 1:
@@ -150,8 +152,7 @@ class ItemsetMiner:
             self._keep_level(1, self._level_one())
             k = 2
             while (max_len is None or k <= max_len) and self.level_rows[k - 1] > 0:
-                baskets = self._frequent_baskets(keep=max_len is None or max_len > 2)
-                self._keep_level(k, self._frequent(self._enumerate(k, baskets)))
+                self._keep_level(k, self._level(k, last=k == max_len))
                 k += 1
         finally:
             self.incidence.unpersist()

@@ -1,11 +1,9 @@
 """Turning rules into actions: items to suggest to a basket or customer, and product bundles.
 
-Suggesting works on the long-form holdings of each basket (one row per basket and item).
-Rules are exploded to one row per antecedent item and joined to the holdings on the item;
-a rule fires for a basket when all its antecedent items matched.  Items the basket already
-holds are removed with an anti-join, and each candidate keeps its best lift.  The final
-top-n is a window partitioned by the basket, so each task ranks only the candidates of its
-own baskets.  The rule table is broadcast only when its exact size is within the bound.
+Suggesting gathers each basket's items once.  Its items then look up the rules that begin with
+them, in a rule table that is broadcast while its exact size is within the bound, and a rule fires
+if the basket holds all of its antecedent.  Everything after that, up to the best n, stays in the
+task that holds the basket, so the baskets are shuffled once.
 """
 
 from __future__ import annotations
@@ -32,28 +30,10 @@ def recommend_for_baskets(
     ties by item ascending.
     """
     keys = list(keys)
-    # A rule is identified by its two sides, which is exact and stable under recomputation.
-    numbered = rules.select(
-        F.struct(F.array_distinct("antecedent").alias("a"), F.array_distinct("consequent").alias("c")).alias("rule_id"),
-        "lift",
-    )
-    if rule_rows is None:
-        rule_rows = numbered.count()
-    rule_items = numbered.select(
-        "rule_id", F.size("rule_id.a").alias("ant_size"), F.explode("rule_id.a").alias("item")
-    )
-    fired = (
-        holdings.select(*keys, "item")
-        .join(sized_for_broadcast(rule_items, rule_rows * 4), "item")
-        .groupBy(*keys, "rule_id", "ant_size")
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") == F.col("ant_size"))
-        .select(*keys, "rule_id")
-    )
-    proposals = numbered.select("rule_id", F.explode("rule_id.c").alias("item"), "lift")
     candidates = (
-        fired.join(sized_for_broadcast(proposals, rule_rows * 4), "rule_id")
-        .join(holdings.select(*keys, "item"), [*keys, "item"], "left_anti")
+        fired_rules(holdings, rules, keys, rule_rows)
+        .select(*keys, "held", "lift", F.explode("consequent").alias("item"))
+        .where(~F.array_contains("held", F.col("item")))
         .groupBy(*keys, "item")
         .agg(F.max("lift").alias("score"))
     )
@@ -65,6 +45,52 @@ def recommend_for_baskets(
     )
 
 
+def fired_rules(holdings: DataFrame, rules: DataFrame, keys: list[str], rule_rows: int | None = None) -> DataFrame:
+    """One row per basket and rule whose antecedent it holds, with the basket's items as ``held``.
+
+    The columns of ``rules`` are kept.  Rows stay partitioned by basket.
+    """
+    if rule_rows is None:
+        rule_rows = rules.count()
+    by_item = rules.withColumn("_lead", F.array_min("antecedent"))
+    baskets = holdings.groupBy(*keys).agg(F.collect_set("item").alias("held"))
+    return (
+        baskets.select(*keys, "held", F.explode("held").alias("_lead"))
+        .join(sized_for_broadcast(by_item, rule_rows), "_lead")
+        .where(F.forall("antecedent", lambda x: F.array_contains("held", x)))
+        .drop("_lead")
+    )
+
+
+def hits_of_hidden_items(holdings: DataFrame, rules: DataFrame, keys: list[str], n: int = 3) -> DataFrame:
+    """Per basket, how many of its items the rules suggest when just that item is taken out: ``hits``.
+
+    ``rules`` have one item on each side and a ``strength`` to rank by.  No basket is copied for each
+    hidden item: hiding one only takes away the suggestions that rest on it alone.  So every
+    suggestion keeps its two strongest reasons, and falls back on the second when the first is hidden.
+    """
+    reasons = F.slice(F.sort_array(F.collect_list(F.struct("strength", F.col("antecedent")[0].alias("by"))), asc=False), 1, 2)
+    suggested = (
+        fired_rules(holdings, rules, keys)
+        .withColumn("item", F.col("consequent")[0])
+        .withColumn("hidden", F.array_contains("held", F.col("item")))
+        .groupBy(*keys, "item", "hidden")
+        .agg(reasons.alias("reasons"))
+    )
+    each = F.struct("item", F.col("reasons")[0].alias("first"), F.get("reasons", F.lit(1)).alias("second"))
+    sides = suggested.groupBy(*keys).agg(
+        F.collect_list(F.when(F.col("hidden"), each)).alias("own"), F.collect_list(F.when(~F.col("hidden"), each)).alias("others")
+    )
+
+    def ahead(other, own):
+        strength = F.when(other["first"]["by"] == own["item"], other["second"]["strength"]).otherwise(other["first"]["strength"])
+        better = (strength > own["first"]["strength"]) | (strength == own["first"]["strength"]) & (other["item"] < own["item"])
+        return F.coalesce(better, F.lit(False))
+
+    found = F.filter("own", lambda own: F.size(F.filter("others", lambda other: ahead(other, own))) < n)
+    return sides.select(*keys, F.size(found).alias("hits"))
+
+
 def product_bundles(rules: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` strongest unordered bundles: rule sides united, mirrored rules merged.
 

@@ -17,15 +17,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.metrics import count_at_least
-from cartlens.functions.text import round_half_even
+from cartlens.functions.metrics import association_strength, chi_square, count_at_least, lift_order
+from cartlens.functions.text import round_half_even, strict_date
 from cartlens.operators import baskets as B
 from cartlens.operators import itemsets as I
 from cartlens.operators import rules as R
 from cartlens.operators.ranking import dense_ordinal, ordered_positions
 from cartlens.operators.recommend import product_bundles as bundle_ranking
-from cartlens.operators.recommend import recommend_for_baskets
-from cartlens.sources.tables import read_basket_lines, read_pair_probes, read_sequence_probes
+from cartlens.operators.recommend import hits_of_hidden_items, recommend_for_baskets
+from cartlens.session import materialize
+from cartlens.sources.tables import read_basket_lines, read_item_brands, read_pair_probes, read_sequence_probes
 
 # Mining settings of the standard grocery reports.
 CROSS_SELL_SUPPORT = 0.0015
@@ -35,6 +36,8 @@ SCATTER_SUPPORT = 0.0075
 RULE_SUPPORT = 0.0015
 UNBOUNDED_SUPPORT = 0.002
 SWEEP_SUPPORTS = (0.003, 0.001)
+# Pearson's statistic above which two items are associated at the 5% level.
+SIGNIFICANT_CHI_SQUARE = 3.841
 
 
 class GroceryBaskets:
@@ -138,8 +141,9 @@ def approx_top_items(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 def basket_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` baskets by member and date."""
-    b = _basket_source(spark, tables_dir).baskets
-    return b.orderBy("member_number", "purchase_date").limit(n).select("member_number", "purchase_date", "items")
+    valid = _basket_source(spark, tables_dir).valid
+    keys = valid.select(*B.BASKET_KEYS).distinct().orderBy(*B.BASKET_KEYS).limit(n)
+    return B.assemble_baskets(valid.join(F.broadcast(keys), list(B.BASKET_KEYS), "left_semi")).select(*B.BASKET_KEYS, "items")
 
 
 def itemset_search_space(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,6 +306,39 @@ def cross_sell_rules(spark: SparkSession, tables_dir: str, min_zhang=0.2) -> Dat
     return R.rules_table(cross_sell_counts(g, min_zhang=min_zhang))
 
 
+def item_pair_lift_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-selling rules between brands, up to two on a side, where single items are too rare.
+
+    Several items of a brand in a basket count once; baskets without any brand count in the total.
+    """
+    g = _basket_source(spark, tables_dir)
+    brands = read_item_brands(spark, tables_dir).where(F.col("brand").isNotNull()).withColumnRenamed("item_name", "item")
+    incidence = g.incidence.join(brands, "item").select(*B.BASKET_KEYS, F.col("brand").alias("item"))
+    n_baskets = g.n_baskets.first()[0]
+    miner = I.ItemsetMiner(incidence, B.BASKET_KEYS, CROSS_SELL_SUPPORT, n_baskets=n_baskets).run(3)
+    return R.rules_table(R.keep_cross_sell(R.rule_counts(miner.itemsets(), miner.itemset_rows)))
+
+
+def significant_associations(spark: SparkSession, tables_dir: str, min_support=REPORT_SUPPORT) -> DataFrame:
+    """Item pairs held by 0.1% of baskets, with a test of whether that is more than chance.
+
+    Popular items meet often by chance; a pair is significant only if its items meet more often than
+    expected and Pearson's statistic passes the 5% level (not adjusted for the number of pairs).
+    """
+    n, a, c, j = (F.col(x) for x in R.COUNT_COLUMNS)
+    pairs = _basket_source(spark, tables_dir).rule_counts(min_support, 2)
+    pairs = pairs.select(F.col("antecedent")[0].alias("item_a"), F.col("consequent")[0].alias("item_b"), *R.COUNT_COLUMNS)
+    more = association_strength(n, a, c, j) > 0
+    return pairs.where("item_a < item_b").select(
+        "item_a",
+        "item_b",
+        "joint_count",
+        (a.cast("double") * c / n).alias("expected_count"),
+        chi_square(n, a, c, j).alias("chi_square"),
+        F.coalesce(more & (chi_square(n, a, c, j) > SIGNIFICANT_CHI_SQUARE), F.lit(False)).alias("significant"),
+    )
+
+
 def confidence_rules(spark: SparkSession, tables_dir: str, min_confidence=0.1) -> DataFrame:
     """Directional pair rules (mined at 0.15%) with confidence at least 0.1."""
     counted = _basket_source(spark, tables_dir).rule_counts(CROSS_SELL_SUPPORT, 2)
@@ -417,6 +454,39 @@ def basket_recommendations(spark: SparkSession, tables_dir: str, n: int = 3) ->
     )
 
 
+def recommendation_backtest(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """How often ``n`` suggestions hit an item that was taken out of a basket of the latest month.
+
+    Rules and popularity come from earlier months only.  One row for suggestions by cross-selling
+    rules and one for the most popular items that the basket lacks.
+    """
+    lines = read_basket_lines(spark, tables_dir)
+    month = F.trunc(strict_date(F.col("purchase_date")), "month")
+    latest = F.lit(B.valid_purchase_lines(lines).agg(F.trunc(F.max("purchase_date"), "month")).first()[0]).cast("date")
+    history = GroceryBaskets(lines.where(month < latest))
+    keys = list(B.BASKET_KEYS)
+    held = GroceryBaskets(lines.where(month == latest)).incidence.groupBy(*keys).agg(F.collect_set("item").alias("items"))
+    tested = materialize(held.where(F.size("items") >= 2).select(*keys, F.explode("items").alias("item")))
+
+    n_col, a, c, j = (F.col(x) for x in R.COUNT_COLUMNS)
+    rules = materialize(cross_sell_counts(history).select("antecedent", "consequent", lift_order(a, c, j).alias("strength")))
+    by_rules = hits_of_hidden_items(tested, rules, keys, n)
+
+    counts = B.item_basket_counts(history.incidence)
+    ranks = ordered_positions(counts, [F.col("basket_count").desc(), F.col("item").asc()], position_col="place").select("item", "place")
+    # An item is suggested if fewer than n items that its basket lacks are more popular.
+    places = tested.join(ranks, "item").groupBy(*keys).agg(F.sort_array(F.collect_list("place")).alias("places"))
+    popular = F.filter(F.transform("places", lambda place, at: place - 1 - at), lambda lacking: lacking < n)
+    by_popularity = places.select(F.size(popular).alias("hits"))
+
+    hidden = tested.agg(F.count("*").alias("hidden_items"))
+    score = lambda method, hits: hits.agg(F.coalesce(F.sum("hits"), F.lit(0)).alias("hits")).withColumn("method", F.lit(method))
+    both = score("cross_sell", by_rules).unionByName(score("popular", by_popularity))
+    return both.crossJoin(F.broadcast(hidden)).select(
+        "method", "hidden_items", "hits", F.try_divide("hits", "hidden_items").alias("hit_rate")
+    )
+
+
 # -- monthly views ----------------------------------------------------------------------------
 
 

@@ -200,6 +200,11 @@ def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.monthly_retention(_cleaned(spark, tables_dir))
 
 
+def cohort_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a newly won customer brings in, month by month, for each month of first purchase."""
+    return C.cohort_value(_cleaned(spark, tables_dir))
+
+
 def order_based_cltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-country lifetime value counted in distinct orders with a 5% margin rate."""
     cleaned = _cleaned(spark, tables_dir).where(F.col("country") == F.lit(HOME_COUNTRY))

@@ -54,7 +54,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -81,6 +81,11 @@ def read_sequence_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sequence_probes", SEQUENCE_PROBES_SCHEMA)
 
 
+def read_item_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brand of each grocery item, by its usual name (null for items without one)."""
+    return read_table(spark, tables_dir, "item_brands", "item_name string, brand string")
+
+
 def read_variable_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data dictionary of the invoice feed, with the types the file carries."""
     return read_table(spark, tables_dir, "variable_notes")
