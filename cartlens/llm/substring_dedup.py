@@ -1,17 +1,19 @@
 """Removal of passages that documents share, found by recompression.
 
-Every word has a name (its hash).  In three rounds, neighbouring symbols are joined in pairs:
-a symbol's name alone says whether it joins to the right or to the left, and the pair's name
-follows from the two, so equal stretches of text are cut and named alike in every task without
-any exchange.  Only the outermost symbols of a stretch can depend on what stands around it:
-whether a cut remains after three rounds is settled by the four words on either side.
-
-Any 20 words therefore hold such a cut with its surroundings.  Of those that a window holds,
-the one with the smallest name is its landmark.  Landmarks that occur once in the corpus rule
-out all windows they stand for; the other windows are compared by fingerprints of all their
-words, and every occurrence but the first is removed.
-
-Runs of one symbol stay unjoined: how far a run goes on outside a window can't be told inside.
+Every word has a name (its hash).  Round by round, neighbouring symbols are replaced by a new
+one whose name follows from theirs, so equal stretches of text are cut and named alike in every
+task without any exchange.  Only symbols at the edges of a stretch can depend on what stands
+around it.
+
+Finding: three rounds join pairs.  Whether a cut between symbols remains is then settled by the
+four words on either side, and any 20 words hold such a cut.  Of those that a window holds, the
+one with the smallest name is its landmark.  Landmarks that occur once in the corpus rule out
+all windows they stand for.
+
+Verifying: for the other windows, each round first joins runs of one symbol, then pairs.  What
+the window alone can't settle at its two edges is set apart before it is joined, until nothing
+is left.  The few symbols set apart spell the window, and are the same wherever it occurs.
+Every occurrence but the first is removed.
 """
 
 from __future__ import annotations
@@ -43,6 +45,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+def _joins_left(symbols: np.ndarray, k: int) -> np.ndarray:
+    """Whether each symbol can only be the second of a pair in round ``k``; the others are first ones."""
+    return _mixed(symbols ^ _ODD[k % 4]) >> np.uint64(63) == 1
+
+
+def _pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _mixed(first * _ODD[1] + second * _ODD[2])
+
+
+def _run_names(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.where(lengths == 1, symbols, _mixed(symbols * _ODD[3] + lengths.astype(np.uint64) * _ODD[0]))
+
+
 def _over(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """The least or greatest of each ``width`` neighbouring values; entry i begins at i."""
     size = 1
@@ -75,10 +90,10 @@ def mark(texts: pa.Array) -> Marked:
         return Marked(words, names, starts, names[:0], starts, cuts)
     symbols, at = names, np.arange(n)
     for k in range(ROUNDS):
-        right = _mixed(symbols ^ _ODD[k]) >> np.uint64(63) == 1
+        right = _joins_left(symbols, k)
         joined = np.flatnonzero(~right[:-1] & right[1:] & (text[at[:-1]] == text[at[1:]]))
         symbols = symbols.copy()
-        symbols[joined] = _mixed(symbols[joined] * _ODD[1] + symbols[joined + 1] * _ODD[2])
+        symbols[joined] = _pair_names(symbols[joined], symbols[joined + 1])
         stays = np.ones(len(at), bool)
         stays[joined + 1] = False
         symbols, at = symbols[stays], at[stays]
@@ -111,6 +126,62 @@ def _doubtful(marked: Marked, lone: pa.Array) -> np.ndarray:
     return marked.starts[_over(shared, CUTS, np.minimum)[marked.starts + REACH] == marked.least]
 
 
+class _Spelled:
+    """Two hashes per window of the symbols set apart so far, each with its side."""
+
+    def __init__(self, windows: int):
+        self.a, self.b = np.zeros((2, windows), np.uint64)
+
+    def add(self, windows: np.ndarray, symbols: np.ndarray, side: int) -> None:
+        symbols = symbols ^ _ODD[side]
+        self.a[windows] = self.a[windows] * _ODD[1] + symbols
+        self.b[windows] = self.b[windows] * _ODD[2] + (symbols ^ symbols >> np.uint64(29))
+
+
+def spell(names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of the symbols that spell each window of 20 words.
+
+    Texts may lie end to end in ``names``: no window depends on a symbol that reaches beyond it.
+    """
+    spelled = _Spelled(len(starts))
+    symbols, live, low, high = names, np.arange(len(starts)), starts, starts + WINDOW_WORDS
+    k = 0
+    while len(live):
+        # Runs.  The first and the last may go on outside, so their part in the window is set apart.
+        heads = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
+        ends = np.append(heads[1:], len(symbols))
+        run = np.repeat(np.arange(len(heads)), ends - heads)
+        first, last = run[low], run[high - 1]
+        spelled.add(live, _run_names(symbols[low], np.minimum(ends[first], high) - low), 0)
+        more = first < last
+        live, low, high, first, last = live[more], low[more], high[more], first[more], last[more]
+        spelled.add(live, _run_names(symbols[high - 1], high - heads[last]), 3)
+        symbols, low, high = _run_names(symbols[heads], ends - heads), first + 1, last
+        more = low < high
+        live, low, high = live[more], low[more], high[more]
+        # Pairs.  A second one at the start or a first one at the end may have its partner outside.
+        second = _joins_left(symbols, k)
+        outer = second[low]
+        spelled.add(live[outer], symbols[low[outer]], 0)
+        low = low + outer
+        more = low < high
+        live, low, high = live[more], low[more], high[more]
+        outer = ~second[high - 1]
+        spelled.add(live[outer], symbols[high[outer] - 1], 3)
+        high = high - outer
+        more = low < high
+        live, low, high = live[more], low[more], high[more]
+        joined = np.flatnonzero(~second[:-1] & second[1:])
+        stays = np.ones(len(symbols), bool)
+        stays[joined + 1] = False
+        symbols = symbols.copy()
+        symbols[joined] = _pair_names(symbols[joined], symbols[joined + 1])
+        place = np.cumsum(stays) - 1
+        symbols, low, high = symbols[stays], place[low], place[high - 1] + 1
+        k += 1
+    return spelled.a, spelled.b
+
+
 def _landmarks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         marked = mark(batch.column("text"))
@@ -125,10 +196,7 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = batch.filter(batch.column("doc_id").is_valid())
         marked = mark(batch.column("text"))
         starts = _doubtful(marked, batch.column("lone"))
-        print_a, print_b = np.zeros((2, len(starts)), np.uint64)
-        for j in range(WINDOW_WORDS):
-            name = marked.names[starts + j]
-            print_a, print_b = print_a * _ODD[1] + name, print_b * _ODD[2] + (name ^ name >> np.uint64(29))
+        print_a, print_b = spell(marked.names, starts)
         row = np.searchsorted(marked.words.splits, starts, side="right") - 1
         # A window that its own text repeats is sent once, where it starts first.
         order = np.lexsort((print_b, print_a, row))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -35,6 +36,17 @@ def test_repeated_windows_are_removed(spark, documents, texts):
     assert substring_dedup.remove_repeats(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 3, 40])
+def test_equal_windows_are_spelled_alike_wherever_they_stand(kinds):
+    rng = np.random.default_rng(kinds)
+    names = rng.integers(0, 2**63, kinds, dtype=np.uint64)[rng.integers(0, kinds, 4000)]
+    names[1000:1400], names[2000:2090] = names[101:501], names[0]
+    starts = np.arange(len(names) - substring_dedup.WINDOW_WORDS + 1)
+    spelled = list(zip(*substring_dedup.spell(names, starts)))
+    windows = [names[s : s + substring_dedup.WINDOW_WORDS].tobytes() for s in starts]
+    assert len(set(windows)) == len(set(spelled)) == len(set(zip(windows, spelled)))
+
+
 def test_near_duplicates_match_all_pairs(spark, documents, texts):
     rng = random.Random(5)
     long = [f"w{rng.randrange(10**6)}" for _ in range(120)]
