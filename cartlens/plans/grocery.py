@@ -25,6 +25,7 @@ from cartlens.operators import rules as R
 from cartlens.operators.ranking import dense_ordinal, ordered_positions
 from cartlens.operators.recommend import product_bundles as bundle_ranking
 from cartlens.operators.recommend import hits_of_hidden_items, recommend_for_baskets
+from cartlens.operators.sampled_itemsets import SAMPLE_BASKETS, SampleGuidedMiner
 from cartlens.session import materialize
 from cartlens.sources.tables import read_basket_lines, read_item_brands, read_pair_probes, read_sequence_probes
 
@@ -221,11 +222,14 @@ def frequent_itemsets_unbounded(spark: SparkSession, tables_dir: str, min_suppor
     return frequent_itemsets(spark, tables_dir, min_support, None)
 
 
-def approx_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support=REPORT_SUPPORT, max_len=3) -> DataFrame:
-    """Itemsets of up to three items near 0.1% support.  The level-wise miner counts every
-    candidate exactly in one pass per level, so the exact answer is returned."""
-    sets = _basket_source(spark, tables_dir).miner(min_support, max_len).itemsets()
-    return sets.select("items", F.col("item_count").cast("int"), "support")
+def approx_frequent_itemsets(
+    spark: SparkSession, tables_dir: str, min_support=REPORT_SUPPORT, max_len=3, sample_baskets=SAMPLE_BASKETS
+) -> DataFrame:
+    """Itemsets of up to three items near 0.1% support, found with a sample of ``sample_baskets``.
+
+    The sample only suggests what to count; supports come from all baskets and have no error."""
+    miner = SampleGuidedMiner(_basket_source(spark, tables_dir).incidence, B.BASKET_KEYS, min_support, sample_baskets)
+    return miner.run(max_len).itemsets().select("items", F.col("item_count").cast("int"), "support")
 
 
 def frequent_itemset_preview(spark: SparkSession, tables_dir: str, min_support=PREVIEW_SUPPORT, max_len=3) -> DataFrame:
