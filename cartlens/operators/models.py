@@ -20,6 +20,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.session import materialize
+
 HORIZON_DAYS = 91
 HOLDOUT_BUCKETS = 5  # one bucket of five: 20% of customers are held out
 
@@ -114,7 +116,7 @@ def churn_model(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> ChurnResu
         .withColumn("holdout", holdout_flag(F.col("customer_id")))
         .drop("future_lines")
     )
-    data = data.persist()
+    data = materialize(data)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(
@@ -162,13 +164,13 @@ def spend_forecast(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> SpendF
         F.col("cutoff") - F.expr(f"INTERVAL {horizon_days} DAYS"),
         horizon_days,
     ).select("customer_id", F.col("future_spend").alias("last_horizon_spend"))
-    data = (
+    data = materialize(
         train_feats.join(future.select("customer_id", "future_spend"), "customer_id", "left")
         .join(recent, "customer_id", "left")
         .fillna({"future_spend": 0.0, "last_horizon_spend": 0.0})
         .withColumn("label", F.log1p(F.greatest(F.col("future_spend"), F.lit(0.0))))
         .withColumn("holdout", holdout_flag(F.col("customer_id")))
-    ).persist()
+    )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     model = Pipeline(stages=[assembler, GBTRegressor(maxIter=40, maxDepth=4, labelCol="label", seed=7)]).fit(
         data.where(~F.col("holdout"))

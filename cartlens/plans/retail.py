@@ -386,11 +386,20 @@ def top_customer_product_suggestions(spark: SparkSession, tables_dir: str, n: in
 # -- models -------------------------------------------------------------------------------
 
 
-def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each customer buys nothing in the 91 days after the cutoff."""
+def churn_prediction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability that each customer buys nothing in the 91 days after the cutoff.
+
+    ``out_dir`` (a new folder if none is given) gets the predictions and, as the table ``quality``,
+    the area under the ROC curve on held-out customers with the number of customers on each side."""
     from cartlens.operators.models import churn_model
 
-    return churn_model(_cleaned(spark, tables_dir)).predictions
+    out_dir = out_dir or new_output_folder(spark, "churn_prediction")
+    result = churn_model(_cleaned(spark, tables_dir))
+    quality = [(result.holdout_auc, result.train_customers, result.holdout_customers)]
+    columns = "holdout_auc double, train_customers long, holdout_customers long"
+    spark.createDataFrame(quality, columns).write.parquet(f"{out_dir}/quality")
+    result.predictions.write.parquet(f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
 
 
 def spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, data_root):
     assert p.count() == p.select("customer_id").distinct().count()
 
 
+def test_churn_job_reports_its_quality(spark, sf001, tmp_path):
+    predictions = retail.churn_prediction(spark, sf001, str(tmp_path / "churn"))
+    assert predictions.columns == ["customer_id", "churn_probability", "predicted_churn"]
+    quality = spark.read.parquet(str(tmp_path / "churn" / "quality")).first()
+    assert 0.5 < quality.holdout_auc <= 1
+    assert quality.train_customers + quality.holdout_customers == predictions.count()
+
+
 def test_spend_forecast_covers_every_customer(spark, sf001):
     lines = retail._cleaned(spark, sf001)
     result = models.spend_forecast(lines)
