@@ -238,3 +238,43 @@ def cohort_value(cleaned: DataFrame) -> DataFrame:
         revenue.cast("double").alias("revenue"),
         (F.sum(revenue).over(so_far).cast("double") / customers).alias("value_per_customer"),
     )
+
+
+def value_backtest(lines: DataFrame, horizon_days: int = 91, groups: int = 10) -> DataFrame:
+    """What customers ranked by lifetime value spent afterwards, per tenth of the ranking.
+
+    Customers are scored on their lines before the cutoff, ``horizon_days`` before the latest line, and
+    what they buy from the cutoff on is added up beside it.  Within one population lifetime value orders
+    customers as ``spent_money^2 / num_transactions`` does, which needs no churn rate.
+    """
+    known = lines.where(F.col("customer_id").isNotNull())
+    cutoff = known.agg((F.max("invoice_ts") - F.expr(f"INTERVAL {horizon_days} DAYS")).alias("cutoff"))
+    before = F.col("invoice_ts") < F.col("cutoff")
+    spent = lambda part: F.coalesce(F.sum(F.when(part, F.col("amount"))), F.lit(0)).cast("double")
+    customers = (
+        known.crossJoin(F.broadcast(cutoff))
+        .groupBy("customer_id")
+        .agg(
+            spent(before).alias("spent_money"),
+            F.count_if(before).alias("num_transactions"),
+            spent(~before).alias("later_spend"),
+            F.count_if(~before).alias("later_lines"),
+        )
+        .where(F.col("num_transactions") > 0)
+        .withColumn("value", F.col("spent_money") * F.col("spent_money") / F.col("num_transactions"))
+    )
+    ranked = ordered_positions(customers, [F.col("value").desc(), F.col("customer_id").asc()], position_col="place")
+    size = ranked.agg(F.count("*").alias("size"))
+    group = 1 + F.floor(groups * (F.col("place") - 1) / F.col("size"))
+    found = (
+        ranked.crossJoin(F.broadcast(size))
+        .groupBy(group.cast("int").alias("value_decile"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("spent_money").alias("history_spend"),
+            F.count_if(F.col("later_lines") > 0).alias("returning_customers"),
+            F.sum("later_spend").alias("later_spend"),
+        )
+    )
+    every = Window.partitionBy(F.lit(1))  # one row per tenth
+    return found.withColumn("later_share", F.try_divide("later_spend", F.sum("later_spend").over(every)))

@@ -22,11 +22,13 @@ from cartlens.functions.text import round_half_even, strict_date
 from cartlens.operators import baskets as B
 from cartlens.operators import itemsets as I
 from cartlens.operators import rules as R
+from cartlens.operators.demand import forecast_demand
 from cartlens.operators.ranking import dense_ordinal, ordered_positions
 from cartlens.operators.recommend import product_bundles as bundle_ranking
 from cartlens.operators.recommend import hits_of_hidden_items, recommend_for_baskets
 from cartlens.operators.sampled_itemsets import SAMPLE_BASKETS, SampleGuidedMiner
-from cartlens.session import materialize
+from cartlens.operators.visits import next_visit_counts
+from cartlens.session import materialize, new_output_folder
 from cartlens.sources.tables import read_basket_lines, read_item_brands, read_pair_probes, read_sequence_probes
 
 # Mining settings of the standard grocery reports.
@@ -491,6 +493,26 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str, n: int = 3) ->
     )
 
 
+def next_visit_rules(spark: SparkSession, tables_dir: str, min_support=REPORT_SUPPORT) -> DataFrame:
+    """What members tend to buy on their next visit after buying an item, with lift of at least 1."""
+    return R.rules_table(next_visit_counts(_basket_source(spark, tables_dir).incidence, min_support))
+
+
+# -- demand -----------------------------------------------------------------------------------
+
+
+def item_demand_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly demand per item: the last four whole weeks beside their forecast, and the next four.
+
+    ``out_dir`` (a new folder if none is given) gets the forecasts and, as the table ``quality``, the
+    error in the tested weeks beside that of repeating the week before them."""
+    out_dir = out_dir or new_output_folder(spark, "item_demand_forecast")
+    result = forecast_demand(_basket_source(spark, tables_dir).valid)
+    result.quality.write.parquet(f"{out_dir}/quality")
+    result.forecasts.write.parquet(f"{out_dir}/forecasts")
+    return spark.read.parquet(f"{out_dir}/forecasts")
+
+
 # -- monthly views ----------------------------------------------------------------------------
 
 

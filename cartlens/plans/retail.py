@@ -17,6 +17,7 @@ from cartlens.operators import itemsets as I
 from cartlens.operators import rules as R
 from cartlens.operators.ranking import ordered_positions
 from cartlens.operators.recommend import recommend_for_baskets
+from cartlens.operators.returns import match_returns
 from cartlens.session import new_output_folder
 from cartlens.sources.tables import read_invoice_lines, read_variable_notes
 
@@ -205,6 +206,12 @@ def cohort_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cohort_value(_cleaned(spark, tables_dir))
 
 
+def lifetime_value_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the home-country customers with the highest lifetime value also spend the most in the
+    91 days after they were scored."""
+    return C.value_backtest(_cleaned(spark, tables_dir).where(F.col("country") == F.lit(HOME_COUNTRY)))
+
+
 def order_based_cltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-country lifetime value counted in distinct orders with a 5% margin rate."""
     cleaned = _cleaned(spark, tables_dir).where(F.col("country") == F.lit(HOME_COUNTRY))
@@ -291,6 +298,11 @@ def customer_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.return_rates(_lines(spark, tables_dir))
 
 
+def matched_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every return with the units that the customer's earlier purchases cover, and those they don't."""
+    return match_returns(_lines(spark, tables_dir))
+
+
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores (1 to 5) and the three-digit cell per customer."""
     return C.rfm_scores(_cleaned(spark, tables_dir))
