@@ -8,12 +8,10 @@ again without losing or double counting a line.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartlens.functions.metrics import count_at_least
 from cartlens.operators import baskets as B
@@ -31,7 +29,7 @@ from cartlens.streaming.common import (
     version_path,
 )
 
-# Lines may arrive up to two months after the purchase day; state for a basket or a
+# Lines may arrive up to two months after the purchase day; state for a
 # (basket, item) pair is kept this long after a line of it arrived.  Event time is the arrival:
 # purchase dates are typed text, and one mistyped future date would close all other baskets.
 LATE_ARRIVAL = "62 days"
@@ -131,105 +129,71 @@ def read_item_support(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- basket assembly ------------------------------------------------------------------------
 
 
-BASKET_REVISION_SCHEMA = T.StructType(
-    [
-        T.StructField("member_number", T.LongType()),
-        T.StructField("purchase_date", T.DateType()),
-        T.StructField("revision", T.LongType()),
-        T.StructField("line_ids", T.ArrayType(T.LongType())),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("item_count", T.IntegerType()),
-        T.StructField("distinct_item_count", T.IntegerType()),
-    ]
-)
-BASKET_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_ids", T.ArrayType(T.LongType())),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("revision", T.LongType()),
-    ]
+BASKET_REVISION_SCHEMA = (
+    "member_number bigint, purchase_date date, revision bigint, lines array<struct<line_id: bigint, item: string>>, "
+    "purchase_month date, batch bigint"
 )
 
 
-def basket_reviser():
-    """The per-basket state function.  It is built inside this call so that Spark ships it
-    to the Python workers by value, with no need to install this package there."""
-    def revise(key, batches, state):
-        """Merge newly arrived lines into one basket's state and emit the revised basket."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        entries: dict[int, str] = {}
-        revision = 0
-        if state.exists:
-            line_ids, items, revision = state.get
-            entries.update(zip(line_ids, items))
-        before, newest_ms = len(entries), 0
-        for pdf in batches:
-            newest_ms = max(newest_ms, int(pdf["loaded_at"].max().timestamp() * 1000))
-            for line_id, item in zip(pdf["line_id"].tolist(), pdf["item_description"].tolist()):
-                entries.setdefault(int(line_id), item)
-        ordered = sorted(entries.items())
-        ids = [i for i, _ in ordered]
-        names = [n for _, n in ordered]
-        changed = len(entries) != before or not state.exists
-        if changed:
-            revision += 1
-        state.update((ids, names, revision))
-        # Close the basket once the watermark, which trails the newest arrival by the late
-        # window, passes the arrival of its newest line.
-        state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs() + 1))
-        if changed:
-            yield pd.DataFrame(
-                {
-                    "member_number": [key[0]],
-                    "purchase_date": [key[1]],
-                    "revision": [revision],
-                    "line_ids": [ids],
-                    "items": [names],
-                    "item_count": [len(names)],
-                    "distinct_item_count": [len(set(names))],
-                }
-            )
-
-    return revise
-
-
 def start_basket_assembly(
     spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
     """Assemble member-day baskets from the stream, revising a basket when lines arrive late.
 
-    State per basket (its line ids and items) lives in the state store and is closed when
-    no line of it has arrived for the late window.  Each revision
-    is appended to ``out_dir/basket_revisions`` by an exactly-once file sink; the basket
-    table is that log read with the newest revision per basket (an upsert resolved on
-    read, so no file is ever rewritten).
+    Each batch appends the whole new state of the baskets that it changes to
+    ``out_dir/basket_revisions``; the basket table is that log read with the newest revision per
+    basket (an upsert resolved on read, so no file is ever rewritten).  A batch looks up its baskets
+    in the log, in the purchase months that it touches, so a late line or a copy finds its basket
+    however old that is.  A replayed batch replaces its own revisions.
     """
-    valid = _valid_stream(read_feed(spark, feed_dir, BASKET_LINES_SCHEMA, max_files_per_trigger)).withColumn(
-        "loaded_at", F.col("loaded_at").cast("timestamp")
+    log_dir = f"{out_dir}/basket_revisions"
+    basket = ["purchase_month", *B.BASKET_KEYS]
+    line = F.struct("line_id", F.col("item_description").alias("item"))
+    arrived = _valid_stream(read_feed(spark, feed_dir, BASKET_LINES_SCHEMA, max_files_per_trigger)).select(
+        F.trunc("purchase_date", "month").alias("purchase_month"), *B.BASKET_KEYS, F.array(line).alias("lines"), F.lit(0).cast("bigint").alias("revision")
     )
-    revised = (
-        valid.withWatermark("loaded_at", LATE_ARRIVAL)
-        .groupBy("member_number", "purchase_date")
-        .applyInPandasWithState(
-            basket_reviser(),
-            BASKET_REVISION_SCHEMA,
-            BASKET_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = batch
+        if batch_id > 0:
+            months = [r[0] for r in batch.select("purchase_month").distinct().collect()]
+            log = session.read.schema(BASKET_REVISION_SCHEMA).parquet(log_dir)
+            known = batch.unionByName(log.where((F.col("batch") < batch_id) & F.col("purchase_month").isin(months)).select(batch.columns))
+        revised = revised_baskets(known, basket)
+        revised.write.mode("overwrite").partitionBy("purchase_month").parquet(f"{log_dir}/batch={batch_id}")
+
+    q = (
+        arrived.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/baskets")
+        .foreachBatch(revise)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return [q]
+
+
+def revised_baskets(known: DataFrame, basket: list[str]) -> DataFrame:
+    """The next revision of every basket that has lines beyond those of its earlier revisions.
+
+    ``known`` has ``*basket, lines, revision``: earlier revisions, and new lines as revision 0.
+    """
+    merged = known.groupBy(*basket).agg(
+        F.sort_array(F.flatten(F.collect_list("lines"))).alias("all"),
+        F.max("revision").alias("last"),
+        F.max(F.when(F.col("revision") > 0, F.size("lines")).otherwise(0)).alias("before"),
     )
-    return [start_file_sink(revised, f"{out_dir}/basket_revisions", f"{out_dir}/_checkpoints/baskets")]
+    # Copies of a line stand side by side.
+    first = F.filter("all", lambda line, i: (i == 0) | (line["line_id"] != F.get("all", i - 1)["line_id"]))
+    merged = merged.select(*basket, (F.col("last") + 1).alias("revision"), first.alias("lines"), "before")
+    return merged.where(F.size("lines") > F.col("before")).drop("before")
 
 
 def read_baskets(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current baskets: the newest revision of each (member, day)."""
     log = spark.read.schema(BASKET_REVISION_SCHEMA).parquet(f"{out_dir}/basket_revisions")
-    newest = log.groupBy("member_number", "purchase_date").agg(
-        F.max_by(F.struct("items", "item_count", "distinct_item_count"), "revision").alias("b")
-    )
-    return newest.select("member_number", "purchase_date", "b.items", "b.item_count", "b.distinct_item_count")
+    newest = log.groupBy(*B.BASKET_KEYS).agg(F.max_by("lines", "revision").alias("lines"))
+    items = newest.select(*B.BASKET_KEYS, F.col("lines.item").alias("items"))
+    return items.withColumns({"item_count": F.size("items"), "distinct_item_count": F.size(F.array_distinct("items"))})
 
 
 # -- incremental cross-selling refresh -------------------------------------------------------

@@ -78,3 +78,19 @@ def test_rules_after_every_load(spark, tmp_path):
         expected = rows(rules.rules_table(plans.cross_sell_counts(so_far)))
         assert rows(grocery.read_cross_sell_rules(spark, out, day)) == expected and expected
     assert rows(grocery.read_cross_sell_rules(spark, out)) == expected
+
+
+def test_a_line_joins_its_basket_however_late(spark, tmp_path):
+    """Months after a basket was last touched, one more line of it and a copy arrive."""
+    feed, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+    tea, jam, rice = (1, 1, "02-01-2024", "tea"), (2, 1, "02-01-2024", "jam"), (3, 1, "02-01-2024", "rice")
+    other = [(9, 2, "01-06-2024", "jam")]
+    loads = [("2024-01-03", [tea, rice]), ("2024-06-01", other), ("2024-06-02", other), ("2024-06-03", [tea, jam]), ("2024-12-01", [tea])]
+    for day, lines in loads:
+        rows = [(*line, datetime.datetime.fromisoformat(day)) for line in lines]
+        spark.createDataFrame(rows, BASKET_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        run_until_idle(grocery.start_basket_assembly(spark, feed, out, 1))
+    found = sorted((r.member_number, r["items"], r.item_count, r.distinct_item_count) for r in grocery.read_baskets(spark, out).collect())
+    assert found == [(1, ["tea", "jam", "rice"], 3, 3), (2, ["jam"], 1, 1)]
+    revisions = spark.read.parquet(f"{out}/basket_revisions").groupBy("member_number").count().collect()
+    assert {r.member_number: r["count"] for r in revisions} == {1: 2, 2: 1}
