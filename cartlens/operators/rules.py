@@ -5,7 +5,7 @@ non-empty consequent (``2^k - 2`` splits).  Splits are enumerated with a bit mas
 inside each itemset row, and the two side counts come from equi-joins back to the itemset
 table: every side of a frequent set is itself frequent, so no count is missing.  The itemset
 table is broadcast when its exact row count is within the bound, otherwise both joins
-shuffle.
+shuffle.  The largest itemsets are no side of any rule, so they are left out of it.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def rule_counts(itemsets: DataFrame, itemset_rows: int, group_cols=()) -> DataFr
     multi = itemsets.where(F.col("item_count") >= 2)
     kept = [*g, "items", "item_count", "n_baskets", F.col("basket_count").alias("joint_count")]
     splits = multi.select(*kept, F.expr("CAST(array() AS array<int>)").alias("masks"))
-    most = multi.agg(F.max("item_count")).first()[0] or 0
+    most, largest = multi.groupBy("item_count").count().agg(F.max(F.struct("item_count", "count")).alias("m")).select("m.*").first()
+    most, largest = most or 0, largest or 0
     for done in range(0, most, SPLIT_ITEMS):
         width = f"greatest(least(CAST(item_count AS INT) - {done}, {SPLIT_ITEMS}), 0)"
         mask = F.explode(F.expr(f"sequence(0, shiftleft(1, {width}) - 1)")).alias("mask")
@@ -59,8 +60,8 @@ def rule_counts(itemsets: DataFrame, itemset_rows: int, group_cols=()) -> DataFr
         F.expr(f"filter(items, (x, i) -> ({taken}) = 1)").alias("antecedent"),
         F.expr(f"filter(items, (x, i) -> ({taken}) = 0)").alias("consequent"),
     ).where((F.size("antecedent") > 0) & (F.size("consequent") > 0))
-    side = itemsets.select(*g, "items", "basket_count")
-    side = sized_for_broadcast(side, itemset_rows)
+    side = itemsets.where(F.col("item_count") < most).select(*g, "items", "basket_count")
+    side = sized_for_broadcast(side, itemset_rows - largest)
     ants = side.select(*g, F.col("items").alias("antecedent"), F.col("basket_count").alias("antecedent_count"))
     cons = side.select(*g, F.col("items").alias("consequent"), F.col("basket_count").alias("consequent_count"))
     rules = splits.join(ants, [*g, "antecedent"]).join(cons, [*g, "consequent"])
