@@ -3,7 +3,8 @@
 Suggesting gathers each basket's items once.  Its items then look up the rules that begin with
 them, in a rule table that is broadcast while its exact size is within the bound, and a rule fires
 if the basket holds all of its antecedent.  Everything after that, up to the best n, stays in the
-task that holds the basket, so the baskets are shuffled once.
+task that holds the basket, so the baskets are shuffled once.  Each basket grows into many rows there,
+so the number of tasks follows the number of lines: a task's memory stays the same.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.session import sized_for_broadcast
+from cartlens.session import materialize, sized_for_broadcast
+
+# Lines of baskets that one task matches with the rules.
+HELD_A_TASK = 200_000
 
 
 def recommend_for_baskets(
@@ -25,15 +29,25 @@ def recommend_for_baskets(
 ) -> DataFrame:
     """Up to ``n`` items per basket that it lacks, from rules whose antecedent it holds.
 
-    ``holdings`` has ``*keys, item`` (distinct); ``rules`` has ``antecedent, consequent, lift``.
+    ``holdings`` has ``*keys, item`` (read twice); ``rules`` has ``antecedent, consequent, lift``.
     Returns ``*keys, rank_col, item_col, score`` with score the best lift proposing the item;
     ties by item ascending.
+
+    The proposals of an antecedent are kept as one list, best first.  Only the first ``n`` that the
+    basket lacks can be among its best ``n``, so no others leave the list.
     """
     keys = list(keys)
+    proposed = rules.select("antecedent", "lift", F.explode("consequent").alias("item")).groupBy("antecedent", "item").agg(F.max("lift").alias("lift"))
+    best_first = F.sort_array(F.collect_list(F.struct((-F.col("lift")).alias("order"), "item", "lift")))
+    lists = proposed.groupBy("antecedent").agg(best_first.alias("best")).select("antecedent", F.col("best.item").alias("items"), F.col("best.lift").alias("lifts"))
+    lists = materialize(lists)
+    if rule_rows is None:
+        rule_rows = lists.agg(F.sum(F.size("items"))).first()[0] or 0
+    lacking = F.slice(F.array_except("items", "held"), 1, n)
+    scored = F.transform(lacking, lambda x: F.struct(x.alias("item"), F.element_at("lifts", F.array_position("items", x).cast("int")).alias("lift")))
     candidates = (
-        fired_rules(holdings, rules, keys, rule_rows)
-        .select(*keys, "held", "lift", F.explode("consequent").alias("item"))
-        .where(~F.array_contains("held", F.col("item")))
+        fired_rules(holdings, lists, keys, rule_rows)
+        .select(*keys, F.inline(scored))
         .groupBy(*keys, "item")
         .agg(F.max("lift").alias("score"))
     )
@@ -53,7 +67,8 @@ def fired_rules(holdings: DataFrame, rules: DataFrame, keys: list[str], rule_row
     if rule_rows is None:
         rule_rows = rules.count()
     by_item = rules.withColumn("_lead", F.array_min("antecedent"))
-    baskets = holdings.groupBy(*keys).agg(F.collect_set("item").alias("held"))
+    tasks = max(holdings.count() // HELD_A_TASK + 1, holdings.sparkSession.sparkContext.defaultParallelism)
+    baskets = holdings.repartition(tasks, *keys).groupBy(*keys).agg(F.collect_set("item").alias("held"))
     return (
         baskets.select(*keys, "held", F.explode("held").alias("_lead"))
         .join(sized_for_broadcast(by_item, rule_rows), "_lead")

@@ -455,9 +455,8 @@ def basket_recommendations(spark: SparkSession, tables_dir: str, n: int = 3) ->
     """Up to ``n`` missing items per basket from the cross-selling rules it triggers, by lift."""
     g = _basket_source(spark, tables_dir)
     rules = R.rules_table(cross_sell_counts(g))
-    return recommend_for_baskets(
-        g.incidence, rules, B.BASKET_KEYS, n=n, rank_col="rec_rank", item_col="item"
-    )
+    lines = g.valid.select(*B.BASKET_KEYS, F.col("item_description").alias("item"))
+    return recommend_for_baskets(lines, rules, B.BASKET_KEYS, n=n, rank_col="rec_rank", item_col="item")
 
 
 def recommendation_backtest(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
