@@ -8,7 +8,7 @@ again without losing or double counting a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,12 +33,32 @@ from cartlens.streaming.common import (
 # (basket, item) pair is kept this long after a line of it arrived.  Event time is the arrival:
 # purchase dates are typed text, and one mistyped future date would close all other baskets.
 LATE_ARRIVAL = "62 days"
+# So many lines of a batch, those of the least touched purchase months, look up their baskets one by one.
+STRAY_LINES = 100_000
 
 
 def _valid_stream(lines: DataFrame) -> DataFrame:
     return B.valid_purchase_lines(lines)
 
 
+def touched_log(log: DataFrame, batch: DataFrame, basket: list[str]) -> DataFrame:
+    """What ``log`` has on the baskets of ``batch``, with others of the months that it touches most.
+
+    A few stray lines reach into most months of the past.  Their baskets are sent to the tasks that
+    read the log, so those months aren't shuffled for them.
+    """
+    months = batch.groupBy("purchase_month").count().orderBy("count").collect()
+    few, lines = [], 0
+    for month, count in months:
+        lines += count
+        if lines <= STRAY_LINES:
+            few.append(month)
+    many = [month for month, _ in months[len(few):]]
+    month = F.col("purchase_month")
+    strays = F.broadcast(batch.where(month.isin(few)).select(basket).distinct())
+    return log.where(month.isin(many)).unionByName(log.where(month.isin(few)).join(strays, basket, "left_semi"))
+
+
 # -- ingest ------------------------------------------------------------------------------------
 
 
@@ -143,8 +163,7 @@ def start_basket_assembly(
     Each batch appends the whole new state of the baskets that it changes to
     ``out_dir/basket_revisions``; the basket table is that log read with the newest revision per
     basket (an upsert resolved on read, so no file is ever rewritten).  A batch looks up its baskets
-    in the log, in the purchase months that it touches, so a late line or a copy finds its basket
-    however old that is.  A replayed batch replaces its own revisions.
+    in the log, so a late line or a copy finds its basket however old that is.  A replayed batch replaces its own revisions.
     """
     log_dir = f"{out_dir}/basket_revisions"
     basket = ["purchase_month", *B.BASKET_KEYS]
@@ -157,9 +176,8 @@ def start_basket_assembly(
         session = batch.sparkSession
         known = batch
         if batch_id > 0:
-            months = [r[0] for r in batch.select("purchase_month").distinct().collect()]
-            log = session.read.schema(BASKET_REVISION_SCHEMA).parquet(log_dir)
-            known = batch.unionByName(log.where((F.col("batch") < batch_id) & F.col("purchase_month").isin(months)).select(batch.columns))
+            log = session.read.schema(BASKET_REVISION_SCHEMA).parquet(log_dir).where(F.col("batch") < batch_id)
+            known = batch.unionByName(touched_log(log.select(batch.columns), batch, basket))
         revised = revised_baskets(known, basket)
         revised.write.mode("overwrite").partitionBy("purchase_month").parquet(f"{log_dir}/batch={batch_id}")
 
@@ -199,7 +217,8 @@ def read_baskets(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- incremental cross-selling refresh -------------------------------------------------------
 
 
-HELD_SCHEMA = "member_number bigint, purchase_date date, item string, load_day date, batch bigint, purchase_month date"
+# ``load_day`` is null for an item that the basket held before the batch.
+HELD_SCHEMA = "member_number bigint, purchase_date date, items array<struct<item: string, load_day: date>>, batch bigint, purchase_month date"
 # Baskets holding both items, an item (right is null) or anything at all (both are null).
 COUNT_SCHEMA = "left string, right string, baskets bigint"
 
@@ -232,16 +251,16 @@ def start_cross_sell_refresh(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         own = f"{held_dir}/batch={batch_id}"
-        earlier = session.createDataFrame([], HELD_SCHEMA)
-        if latest_version(session, counts_dir, before=batch_id) is not None:
-            earlier = session.read.schema(HELD_SCHEMA).parquet(held_dir).where(F.col("batch") < batch_id)
         basket = ["purchase_month", *B.BASKET_KEYS]
-        new = batch.groupBy(*basket, "item").agg(F.min("load_day").alias("load_day")).join(earlier, [*basket, "item"], "left_anti")
-        new.write.mode("overwrite").partitionBy("purchase_month").parquet(own)
-        new = session.read.schema(HELD_SCHEMA).option("basePath", held_dir).parquet(own)
-        before = earlier.join(new.select(basket).distinct(), basket, "left_semi").withColumn("load_day", F.lit(None).cast("date"))
+        known = batch
+        if latest_version(session, counts_dir, before=batch_id) is not None:
+            log = session.read.schema(HELD_SCHEMA).parquet(held_dir).where(F.col("batch") < batch_id)
+            came = F.explode(F.filter("items", lambda x: x["load_day"].isNotNull())).alias("came")
+            earlier = touched_log(log.select(*basket, "items"), batch, basket).select(*basket, came)
+            known = batch.unionByName(earlier.select(*basket, "came.item", F.lit(None).cast("date").alias("load_day")))
+        grown_baskets(known, basket).write.mode("overwrite").partitionBy("purchase_month").parquet(own)
 
-        added = materialize(added_counts(new.unionByName(before), basket))
+        added = materialize(added_counts(session.read.schema(HELD_SCHEMA).option("basePath", held_dir).parquet(own)))
         days = [r[0] for r in added.select("load_day").distinct().orderBy("load_day").collect()]
         if not days:
             return
@@ -264,14 +283,25 @@ def start_cross_sell_refresh(
     return [q]
 
 
-def added_counts(held: DataFrame, basket: list[str]) -> DataFrame:
+def grown_baskets(known: DataFrame, basket: list[str]) -> DataFrame:
+    """All items of the baskets that got new ones, each with the ``load_day`` on which it came.
+
+    ``known`` has a row per line, or per item held before, whose ``load_day`` is null and stays so.
+    """
+    came = F.when(F.count("load_day") == F.count("*"), F.min("load_day")).alias("load_day")
+    items = known.repartition(*basket).groupBy(*basket, "item").agg(came)
+    baskets = items.groupBy(*basket).agg(F.sort_array(F.collect_list(F.struct("item", "load_day"))).alias("items"), F.count("load_day").alias("new"))
+    return baskets.where("new > 0").drop("new")
+
+
+def added_counts(baskets: DataFrame) -> DataFrame:
     """Baskets by load day that newly hold an item, a pair of items or anything at all.
 
-    ``held`` has the items of all touched baskets, with the ``load_day`` on which each came, or null
-    if it was counted before.  A pair counts from the day on which its second item came.
+    ``baskets`` has the ``items`` of all grown baskets, with the ``load_day`` on which each came, or
+    null if it was counted before.  A pair counts from the day on which its second item came.
     """
-    items = F.array_sort(F.collect_list(F.struct("item", "load_day")))
-    baskets = held.groupBy(*basket).agg(items.alias("items"), F.min("load_day").alias("first"), F.bool_or(F.col("load_day").isNull()).alias("known"))
+    days = F.col("items.load_day")
+    baskets = baskets.select("items", F.array_min(days).alias("first"), F.exists(days, lambda day: day.isNull()).alias("known"))
     one = baskets.select("items", F.posexplode("items").alias("at", "a"))
     later = one.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
     nothing = F.lit(None).cast("string")
@@ -286,20 +316,27 @@ def added_counts(held: DataFrame, basket: list[str]) -> DataFrame:
 def daily_rule_counts(stored: DataFrame, added: DataFrame, days: list, min_support) -> DataFrame:
     """The four counts of every frequent pair, in both directions, at the end of each of ``days``.
 
-    Pairs too rare even by the end, measured against the baskets of the first day, are left out early.
+    A count holds from one step to the next.  The number of baskets never falls, so a count that is
+    too small when it is reached stays so until the next step, and is left out before days are listed.
     """
-    steps = stored.select("left", "right", F.lit(None).cast("date").alias("load_day"), "baskets").unionByName(added)
-    # At most one step per day of the batch, and one for all days before.
-    grown = steps.groupBy("left", "right").agg(F.collect_list(F.struct("load_day", "baskets")).alias("steps"), F.sum("baskets").alias("last"))
-    so_far = lambda day: F.aggregate(
-        "steps", F.lit(0).cast("bigint"), lambda n, s: n + F.when(F.coalesce(s["load_day"] <= day, F.lit(True)), s["baskets"]).otherwise(0)
-    )
-    by_day = lambda df: df.withColumn("load_day", F.explode(F.lit(days))).withColumn("n", so_far(F.col("load_day"))).where("n > 0")
-    totals = by_day(grown.where("left IS NULL")).select("load_day", F.col("n").alias("n_baskets"))
-    fewest = totals.agg(F.min("n_baskets")).first()[0]
-    items = materialize(by_day(grown.where("left IS NOT NULL AND right IS NULL")).select("load_day", F.col("left").alias("item"), F.col("n").alias("item_baskets")))
-    pairs = by_day(grown.where(F.col("right").isNotNull() & count_at_least(F.col("last"), F.lit(fewest), min_support)))
-    pairs = pairs.join(F.broadcast(totals), "load_day").where(count_at_least(F.col("n"), F.col("n_baskets"), min_support))
+    steps = stored.select("left", "right", F.lit(None).cast("date").alias("load_day"), "baskets").unionByName(added.select("left", "right", "load_day", "baskets"))
+    # What was stored comes first, and holds on the first day unless that day adds to it.
+    w = Window.partitionBy("left", "right").orderBy("load_day")
+    first, last = F.lit(days[0]), F.lit(days[-1])
+    until = F.coalesce(F.date_sub(F.lead("load_day").over(w), 1), last)
+    grown = steps.select("left", "right", F.coalesce("load_day", first).alias("since"), until.alias("until"), F.sum("baskets").over(w).alias("n")).where("since <= until")
+    each_day = F.explode(F.sequence("since", "until")).alias("load_day")
+    of_batch = F.broadcast(added.select("load_day").distinct())
+    totals = materialize(grown.where("left IS NULL").select(each_day, F.col("n").alias("n_baskets")).join(of_batch, "load_day"))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        enough = count_at_least(F.col("n"), F.col("n_baskets"), min_support)
+        reached = counts.join(F.broadcast(totals.withColumnRenamed("load_day", "since")), "since").where(enough).drop("n_baskets")
+        return reached.select("left", "right", "n", each_day).join(F.broadcast(totals), "load_day").where(enough)
+
+    items = frequent(grown.where("left IS NOT NULL AND right IS NULL"))
+    items = materialize(items.select("load_day", F.col("left").alias("item"), F.col("n").alias("item_baskets")))
+    pairs = frequent(grown.where("right IS NOT NULL"))
     for side in ("left", "right"):
         pairs = pairs.join(items.withColumnsRenamed({"item": side, "item_baskets": f"{side}_baskets"}), ["load_day", side])
     both = F.explode(F.array(*(

@@ -94,3 +94,15 @@ def test_a_line_joins_its_basket_however_late(spark, tmp_path):
     assert found == [(1, ["tea", "jam", "rice"], 3, 3), (2, ["jam"], 1, 1)]
     revisions = spark.read.parquet(f"{out}/basket_revisions").groupBy("member_number").count().collect()
     assert {r.member_number: r["count"] for r in revisions} == {1: 2, 2: 1}
+
+
+def test_stray_lines_do_not_bring_in_whole_months(spark, monkeypatch):
+    """Of a month that a batch hardly touches, only the touched baskets are looked up."""
+    day = datetime.date
+    basket = ["purchase_month", "member_number", "purchase_date"]
+    schema = "purchase_month date, member_number long, purchase_date date"
+    log = spark.createDataFrame([(day(2024, m, 1), member, day(2024, m, 5)) for m in (1, 2, 3) for member in range(10)], schema)
+    batch = spark.createDataFrame([(day(2024, 1, 1), 4, day(2024, 1, 5))] + [(day(2024, 3, 1), i, day(2024, 3, 5)) for i in range(5)], schema)
+    monkeypatch.setattr(grocery, "STRAY_LINES", 3)
+    found = sorted((r.purchase_month.month, r.member_number) for r in grocery.touched_log(log, batch, basket).collect())
+    assert found == [(1, 4), *((3, member) for member in range(10))]
