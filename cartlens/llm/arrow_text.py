@@ -50,6 +50,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+    # Arrow keeps what was freed, and Spark keeps its Python workers: over many tasks that adds up.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,16 @@
 """Operators on texts against brute force, on small texts made up for these tests."""
 
 import random
+import resource
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
-from cartlens.llm import byte_bpe, decontamination, languages, near_duplicates, substring_dedup
+from cartlens.llm import arrow_text, byte_bpe, decontamination, languages, near_duplicates, substring_dedup
 
 WORDS = ["a", "b", "A", "the", "of", "Wort", "mañana", "x-1", "été,", "漢字"]
 
@@ -139,3 +143,17 @@ def test_copies_do_not_crowd_out_other_texts(spark, documents, tokenizer_dir):
     vocabulary = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
     learn = lambda rows: languages.learn_languages(documents(rows, ["aa"] * len(rows)), vocabulary, texts=20)[1]
     assert learn(texts + texts[:1] * 400) == pytest.approx(learn(texts))
+
+
+def test_a_finished_task_gives_its_memory_back():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * resource.getpagesize()
+
+    def batches():
+        texts = [pc.binary_repeat(pa.array(["word "] * 100), 2000) for _ in range(100)]  # 100 MB
+        yield pa.record_batch({"text": texts[0]})
+
+    pa.default_memory_pool().release_unused()
+    before = resident()
+    assert sum(b.num_rows for b in arrow_text.text_slices(batches(), "text")) == 100
+    assert resident() - before < 80_000_000
