incremental_cross_sell_refresh: count by day only pairs that can be frequent

Symptom: Each batch shuffled about forty times what it read, most of it pairs that are never frequent.
Evidence: Of 2,054 MB shuffled, 1,806 MB were pair counts, sent once to count by day, once to add up totals and once to list days.
Fix: Totals are added up in one shuffle; a pair too rare after the batch, for the baskets of its first day, is left out before counting by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2796 -> 2274 s, shuffle 11.57 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 10016 -> 7981 s, shuffle 46.41 -> 20.42 GB, spill 0.16 -> 0.06 GB, read 15.80 -> 14.60 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 1544 -> 1309 MB; with hot keys, at 1 GB of input CPU 7888 -> 3817 s, shuffle 42.18 -> 10.03 GB, spill 6.29 -> 0.60 GB, read 6.41 -> 3.13 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 3087 -> 1611 MB.

@@ -221,6 +221,8 @@ def read_baskets(spark: SparkSession, out_dir: str) -> DataFrame:
 HELD_SCHEMA = "member_number bigint, purchase_date date, items array<struct<item: string, load_day: date>>, batch bigint, purchase_month date"
 # Baskets holding both items, an item (right is null) or anything at all (both are null).
 COUNT_SCHEMA = "left string, right string, baskets bigint"
+# So many items and pairs, at most, are sent to every task to pick out their rows.
+FREQUENT_PAIRS = 200_000
 
 
 def start_cross_sell_refresh(
@@ -260,15 +262,24 @@ def start_cross_sell_refresh(
             known = batch.unionByName(earlier.select(*basket, "came.item", F.lit(None).cast("date").alias("load_day")))
         grown_baskets(known, basket).write.mode("overwrite").partitionBy("purchase_month").parquet(own)
 
-        added = materialize(added_counts(session.read.schema(HELD_SCHEMA).option("basePath", held_dir).parquet(own)))
-        days = [r[0] for r in added.select("load_day").distinct().orderBy("load_day").collect()]
+        grown = session.read.schema(HELD_SCHEMA).option("basePath", held_dir).parquet(own)
+        came = grown.select(F.explode("items.load_day").alias("load_day")).where("load_day IS NOT NULL")
+        days = [r[0] for r in came.distinct().orderBy("load_day").collect()]
         if not days:
             return
         stored = previous_version(session, counts_dir, batch_id, COUNT_SCHEMA)
-        totals = stored.unionByName(added.drop("load_day")).groupBy("left", "right").agg(F.sum("baskets").alias("baskets"))
+        added = newly_held(grown)
+        one_each = added.select("left", "right", F.lit(1).cast("bigint").alias("baskets"))
+        totals = stored.unionByName(one_each).groupBy("left", "right").agg(F.sum("baskets").alias("baskets"))
         publish_version(totals, counts_dir, batch_id)
 
-        counted = daily_rule_counts(stored, added, days, min_support)
+        # Only what can be frequent on some day of the batch is counted by day.
+        n_before = stored.where("left IS NULL").agg(F.sum("baskets")).first()[0] or 0
+        n_first = n_before + new_baskets(grown).where(F.col("load_day") == F.lit(days[0])).count()
+        totals = session.read.schema(COUNT_SCHEMA).parquet(version_path(counts_dir, batch_id))
+        enough = materialize(totals.where(count_at_least(F.col("baskets"), F.lit(n_first), min_support)).select("left", "right"))
+        stored, added = rows_of_frequent([stored, added], enough)
+        counted = daily_rule_counts(materialize(stored), materialize(added_counts(added)), days, min_support)
         rules = R.rules_table(R.keep_cross_sell(counted, min_zhang=min_zhang), ["load_day"])
         publish_version(rules, f"{out_dir}/rules", batch_id)
         loads = session.createDataFrame([(d,) for d in days], "load_day date")
@@ -294,23 +305,47 @@ def grown_baskets(known: DataFrame, basket: list[str]) -> DataFrame:
     return baskets.where("new > 0").drop("new")
 
 
-def added_counts(baskets: DataFrame) -> DataFrame:
-    """Baskets by load day that newly hold an item, a pair of items or anything at all.
+def new_baskets(baskets: DataFrame) -> DataFrame:
+    """The ``load_day`` of each basket that held nothing before."""
+    days = F.col("items.load_day")
+    return baskets.where(~F.exists(days, lambda day: day.isNull())).select(F.array_min(days).alias("load_day"))
+
+
+def newly_held(baskets: DataFrame) -> DataFrame:
+    """A row for each item, pair of items or anything at all that a basket newly holds, with its load day.
 
     ``baskets`` has the ``items`` of all grown baskets, with the ``load_day`` on which each came, or
     null if it was counted before.  A pair counts from the day on which its second item came.
     """
-    days = F.col("items.load_day")
-    baskets = baskets.select("items", F.array_min(days).alias("first"), F.exists(days, lambda day: day.isNull()).alias("known"))
     one = baskets.select("items", F.posexplode("items").alias("at", "a"))
     later = one.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
     nothing = F.lit(None).cast("string")
     rows = (
-        baskets.where(~F.col("known")).select(F.col("first").alias("load_day"), nothing.alias("left"), nothing.alias("right"))
+        new_baskets(baskets).select("load_day", nothing.alias("left"), nothing.alias("right"))
         .unionByName(one.select("a.load_day", F.col("a.item").alias("left"), nothing.alias("right")))
         .unionByName(later.select(F.greatest("a.load_day", "b.load_day").alias("load_day"), F.col("a.item").alias("left"), F.col("b.item").alias("right")))
     )
-    return rows.where("load_day IS NOT NULL").groupBy("load_day", "left", "right").agg(F.count("*").alias("baskets"))
+    return rows.where("load_day IS NOT NULL")
+
+
+def added_counts(held: DataFrame) -> DataFrame:
+    """Baskets by load day that newly hold an item, a pair of items or anything at all."""
+    return held.groupBy("load_day", "left", "right").agg(F.count("*").alias("baskets"))
+
+
+def rows_of_frequent(tables: list[DataFrame], enough: DataFrame) -> list[DataFrame]:
+    """The rows of ``tables`` on items and pairs that can be frequent on a day of the batch.
+
+    Counts never fall, and neither does the number of baskets.  So what is too rare after the batch,
+    measured by the baskets of its first day, is too rare on all of its days.  ``enough`` has the rest:
+    few pairs, however many baskets there are.  Only when the first day has hardly any baskets are
+    there many, and then all rows are kept.
+    """
+    if enough.count() > FREQUENT_PAIRS:
+        return tables
+    known = F.broadcast(enough.toDF("known_left", "known_right"))
+    same = F.col("left").eqNullSafe(F.col("known_left")) & F.col("right").eqNullSafe(F.col("known_right"))
+    return [rows.join(known, same, "left_semi") for rows in tables]
 
 
 def daily_rule_counts(stored: DataFrame, added: DataFrame, days: list, min_support) -> DataFrame:
@@ -326,8 +361,7 @@ def daily_rule_counts(stored: DataFrame, added: DataFrame, days: list, min_suppo
     until = F.coalesce(F.date_sub(F.lead("load_day").over(w), 1), last)
     grown = steps.select("left", "right", F.coalesce("load_day", first).alias("since"), until.alias("until"), F.sum("baskets").over(w).alias("n")).where("since <= until")
     each_day = F.explode(F.sequence("since", "until")).alias("load_day")
-    of_batch = F.broadcast(added.select("load_day").distinct())
-    totals = materialize(grown.where("left IS NULL").select(each_day, F.col("n").alias("n_baskets")).join(of_batch, "load_day"))
+    totals = materialize(grown.where("left IS NULL").select(each_day, F.col("n").alias("n_baskets")).where(F.col("load_day").isin(days)))
 
     def frequent(counts: DataFrame) -> DataFrame:
         enough = count_at_least(F.col("n"), F.col("n_baskets"), min_support)

@@ -4,6 +4,7 @@ import datetime
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import rules
@@ -106,3 +107,23 @@ def test_stray_lines_do_not_bring_in_whole_months(spark, monkeypatch):
     monkeypatch.setattr(grocery, "STRAY_LINES", 3)
     found = sorted((r.purchase_month.month, r.member_number) for r in grocery.touched_log(log, batch, basket).collect())
     assert found == [(1, 4), *((3, member) for member in range(10))]
+
+
+@pytest.mark.parametrize("most", [200_000, 0])
+def test_only_pairs_that_can_be_frequent_are_counted_by_day(spark, tmp_path, monkeypatch, most):
+    """Rice and tea are too rare on each day, and the last day brings rare salt alone.  Copies and lines without a member, item, date or load day count for nothing."""
+    monday, tuesday, wednesday = (datetime.datetime(2024, 1, day) for day in (1, 2, 3))
+    bought = [(1, "tea"), (1, "jam"), (2, "tea"), (2, "jam"), (3, "tea"), (3, "jam"), (4, "rice"), (5, "tea"), (5, "rice")]
+    lines = [(i, member, "01-01-2024", item, monday) for i, (member, item) in enumerate(bought)]
+    odd = [lines[0], (20, None, "01-01-2024", "tea", monday), (21, 4, "01-01-2024", None, monday), (22, 4, "31-02-2024", "tea", monday), (23, 6, "01-01-2024", "tea", None)]
+    later = [(30, 7, "02-01-2024", "jam", tuesday), (31, 7, "02-01-2024", "tea", tuesday), (32, 4, "01-01-2024", "salt", wednesday)]
+    spark.createDataFrame(lines + odd + later, BASKET_LINES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    by_day, count = [], grocery.daily_rule_counts
+    monkeypatch.setattr(grocery, "daily_rule_counts", lambda stored, added, *rest: by_day.append(added) or count(stored, added, *rest))
+    monkeypatch.setattr(grocery, "FREQUENT_PAIRS", most, raising=False)
+    run_until_idle(grocery.start_cross_sell_refresh(spark, f"{tmp_path}/feed", f"{tmp_path}/out", min_support=0.5))
+    pairs = {(r.left, r.right) for r in by_day[0].where("right IS NOT NULL").collect()}
+    assert pairs == ({("jam", "tea")} if most else {("jam", "tea"), ("rice", "salt"), ("rice", "tea")})
+    for day, support in ((monday, 3 / 5), (tuesday, 4 / 6), (wednesday, 4 / 6)):
+        found = {(*r.antecedent, *r.consequent, r.support) for r in grocery.read_cross_sell_rules(spark, f"{tmp_path}/out", day.date()).collect()}
+        assert found == {("jam", "tea", support), ("tea", "jam", support)}
