@@ -111,10 +111,9 @@ def start_item_support(
     valid = _valid_stream(read_feed(spark, feed_dir, BASKET_LINES_SCHEMA, max_files_per_trigger)).withColumn(
         "loaded_at", F.col("loaded_at").cast("timestamp")
     )
-    basket = ["member_number", "purchase_date", "loaded_at"]
-    keys = valid.select(*basket, F.col("item_description").alias("item")).unionByName(
-        valid.select(*basket, F.lit(None).cast("string").alias("item"))
-    )
+    # Both keys come from one row: a union would read every file of the feed twice.
+    both = F.explode(F.array("item_description", F.lit(None).cast("string"))).alias("item")
+    keys = valid.select("member_number", "purchase_date", "loaded_at", both)
     counts = (
         keys.withWatermark("loaded_at", LATE_ARRIVAL)
         .dropDuplicatesWithinWatermark(["member_number", "purchase_date", "item"])

@@ -127,3 +127,15 @@ def test_only_pairs_that_can_be_frequent_are_counted_by_day(spark, tmp_path, mon
     for day, support in ((monday, 3 / 5), (tuesday, 4 / 6), (wednesday, 4 / 6)):
         found = {(*r.antecedent, *r.consequent, r.support) for r in grocery.read_cross_sell_rules(spark, f"{tmp_path}/out", day.date()).collect()}
         assert found == {("jam", "tea", support), ("tea", "jam", support)}
+
+
+def test_item_support_reads_each_line_once(spark, tmp_path):
+    """Copies, and lines without a member, item or date, are read but count for nothing."""
+    day = datetime.datetime(2024, 1, 3)
+    good = [(1, 1, "02-01-2024", "tea", day), (2, 1, "02-01-2024", "jam", day), (3, 2, "02-01-2024", "tea", day)]
+    odd = [good[0], (4, 1, "02-01-2024", "tea", day), (5, None, "02-01-2024", "tea", day), (6, 3, "02-01-2024", None, day), (7, 3, "31-02-2024", "tea", day)]
+    spark.createDataFrame(good + odd, BASKET_LINES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    queries = grocery.start_item_support(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    run_until_idle(queries)
+    assert sum(p["numInputRows"] for p in queries[0].recentProgress) == len(good + odd)
+    assert {tuple(r) for r in grocery.read_item_support(spark, f"{tmp_path}/out").collect()} == {("tea", 2, 1.0), ("jam", 1, 0.5)}
