recommendation_backtest: take only the best suggestions from each item's list of rules

Symptom: Scoring the cross-selling suggestions spilled to disk.
Evidence: Every basket got a row for each rule that one of its items fires, and those rows were sorted; 723 of 995 MB spilled came from this stage.
Fix: An item's rules are kept as one list, best first; of the items that a basket lacks, only the first few leave it, as no others can change a hit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1880 -> 1373 s, shuffle 3.02 -> 1.95 GB, spill 4.56 -> 0.00 GB, read 1.81 -> 1.65 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8830 -> 6277 s, shuffle 17.95 -> 11.68 GB, spill 31.03 -> 0.00 GB, read 10.84 -> 9.74 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1932 -> 1472 s, shuffle 2.38 -> 1.70 GB, spill 3.35 -> 0.00 GB, read 1.55 -> 1.45 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -83,12 +83,19 @@ def hits_of_hidden_items(holdings: DataFrame, rules: DataFrame, keys: list[str],
     ``rules`` have one item on each side and a ``strength`` to rank by.  No basket is copied for each
     hidden item: hiding one only takes away the suggestions that rest on it alone.  So every
     suggestion keeps its two strongest reasons, and falls back on the second when the first is hidden.
+
+    The suggestions of an item are kept as one list, best first.  Of those that the basket lacks, only
+    the first ``n`` leave the list: any other has ``n`` ahead of it, whichever item is hidden.
     """
+    best_first = F.sort_array(F.collect_list(F.struct((-F.col("strength")).alias("order"), F.col("consequent")[0].alias("item"), "strength")))
+    lists = materialize(rules.groupBy("antecedent").agg(best_first.alias("best")))
+    marked = F.transform("best", lambda x: F.struct(x["item"].alias("item"), x["strength"].alias("strength"), F.array_contains("held", x["item"]).alias("hidden")))
+    lacking = F.slice(F.filter("marked", lambda x: ~x["hidden"]), 1, n)
     reasons = F.slice(F.sort_array(F.collect_list(F.struct("strength", F.col("antecedent")[0].alias("by"))), asc=False), 1, 2)
     suggested = (
-        fired_rules(holdings, rules, keys)
-        .withColumn("item", F.col("consequent")[0])
-        .withColumn("hidden", F.array_contains("held", F.col("item")))
+        fired_rules(holdings, lists, keys, rules.count())
+        .select(*keys, "antecedent", marked.alias("marked"))
+        .select(*keys, "antecedent", F.inline(F.concat(F.filter("marked", lambda x: x["hidden"]), lacking)))
         .groupBy(*keys, "item", "hidden")
         .agg(reasons.alias("reasons"))
     )
