recommendation_backtest: send history to its baskets before removing copies

Symptom: Mining the rules of the backtest still spilled to disk.
Evidence: Each task removed copies before the shuffle and so held nearly every line it read; baskets were then shuffled again to be gathered and counted.
Fix: Lines go to their basket's task first, and the number of tasks follows the number of lines; gathering and counting baskets need no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1880 -> 1373 s, shuffle 3.02 -> 1.95 GB, spill 4.56 -> 0.00 GB, read 1.81 -> 1.65 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8830 -> 6277 s, shuffle 17.95 -> 11.68 GB, spill 31.03 -> 0.00 GB, read 10.84 -> 9.74 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1932 -> 1472 s, shuffle 2.38 -> 1.70 GB, spill 3.35 -> 0.00 GB, read 1.55 -> 1.45 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -25,7 +25,7 @@ from cartlens.operators import rules as R
 from cartlens.operators.demand import forecast_demand
 from cartlens.operators.ranking import dense_ordinal, ordered_positions
 from cartlens.operators.recommend import product_bundles as bundle_ranking
-from cartlens.operators.recommend import hits_of_hidden_items, recommend_for_baskets
+from cartlens.operators.recommend import HELD_A_TASK, hits_of_hidden_items, recommend_for_baskets
 from cartlens.operators.sampled_itemsets import SAMPLE_BASKETS, SampleGuidedMiner
 from cartlens.operators.visits import next_visit_counts
 from cartlens.session import materialize, new_output_folder
@@ -470,6 +470,9 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str, n: int = 3) ->
     latest = F.lit(B.valid_purchase_lines(lines).agg(F.trunc(F.max("purchase_date"), "month")).first()[0]).cast("date")
     history = GroceryBaskets(lines.where(month < latest))
     keys = list(B.BASKET_KEYS)
+    # Removing copies before lines meet their basket would hold nearly every line of a file in memory.
+    tasks = max(lines.count() // HELD_A_TASK + 1, spark.sparkContext.defaultParallelism)
+    history.valid = history.valid.repartition(tasks, *keys)
     held = GroceryBaskets(lines.where(month == latest)).incidence.groupBy(*keys).agg(F.collect_set("item").alias("items"))
     tested = materialize(held.where(F.size("items") >= 2).select(*keys, F.explode("items").alias("item")))
 

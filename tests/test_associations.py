@@ -107,6 +107,14 @@ def test_backtest_hides_each_item(spark, baskets, tables):
     assert 0 < hits["cross_sell"] < hidden
 
 
+def test_backtest_tasks_follow_the_lines(spark, baskets, tables, monkeypatch):
+    seen, count = [], grocery.cross_sell_counts
+    monkeypatch.setattr(grocery, "HELD_A_TASK", 50, raising=False)
+    monkeypatch.setattr(grocery, "cross_sell_counts", lambda history: seen.append(history) or count(history))
+    grocery.recommendation_backtest(spark, tables)
+    assert seen[0].incidence.rdd.getNumPartitions() > sum(map(len, baskets.values())) // 50
+
+
 @pytest.mark.parametrize("rows", [{}, {(1, datetime.date(2024, 1, 1)): ["a"]}])
 def test_backtest_without_test_baskets(spark, tmp_path, rows):
     write(spark, tmp_path, rows)
